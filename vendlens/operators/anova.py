@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendlens.functions.distributions import f_upper
+from vendlens.operators.totals import with_totals
 
 _ONE = "_one_test"
 
@@ -77,7 +78,7 @@ def anova_effects(df: DataFrame, response: str, group: str) -> DataFrame:
     """Sum-to-zero effects: group mean minus the unweighted mean of group means."""
     g = group_moments(df, response, [group]).where(F.col("n") > 0)
     grand = g.agg(F.avg("mean").alias("grand"))
-    return g.crossJoin(grand).select(
+    return with_totals(g, grand).select(
         group, F.col("n").cast("bigint").alias("n"), "mean", (F.col("mean") - F.col("grand")).alias("effect"), "grand"
     )
 
@@ -88,7 +89,7 @@ def anova_residuals(df: DataFrame, response: str, group: str) -> DataFrame:
     msw = g.agg(
         F.try_divide(F.sum("ssd"), (F.sum("n") - F.count(F.lit(1))).cast("double")).alias("_msw")
     )
-    fitted = g.crossJoin(msw).select(group, F.col("mean").alias("fitted"), F.col("n").alias("_nj"), "_msw")
+    fitted = with_totals(g, msw).select(group, F.col("mean").alias("fitted"), F.col("n").alias("_nj"), "_msw")
     out = df.where(F.col(response).isNotNull()).join(fitted, group)
     resid = F.col(response) - F.col("fitted")
     scale = F.col("_msw") * (1.0 - 1.0 / F.col("_nj"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vendlens.functions.distributions import normal_density, normal_quantile
 from vendlens.operators.ranking import number_rows
+from vendlens.operators.totals import with_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -58,7 +59,7 @@ def density_histogram(df: DataFrame, value: str, width: float = 1.0) -> DataFram
     n = df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1)).alias("_n"))
     center = (F.ceil(F.col(value) / width - 0.5) * width)
     counts = df.where(F.col(value).isNotNull()).groupBy(center.alias("center")).agg(F.count(F.lit(1)).alias("count"))
-    return counts.crossJoin(n).select(
+    return with_totals(counts, n).select(
         F.col("center").cast("bigint").alias("center"), "count",
         (F.col("count") / (F.col("_n") * width)).alias("density"),
     )
@@ -130,7 +131,7 @@ def normal_qq(df: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
     z25, z75 = -0.6744897501960817, 0.6744897501960817  # standard normal quartiles
     slope = (F.col("_q")[2] - F.col("_q")[0]) / (z75 - z25)
     intercept = F.col("_q")[0] - slope * z25
-    out = ranked.crossJoin(stats).withColumn("_p", p).withColumn("theoretical", normal_quantile(F.col("_p")))
+    out = with_totals(ranked, stats).withColumn("_p", p).withColumn("theoretical", normal_quantile(F.col("_p")))
     out = out.withColumn("fitted_line", intercept + slope * F.col("theoretical")).withColumn(
         "_se", slope * F.sqrt(F.col("_p") * (1 - F.col("_p")) / n) / normal_density(F.col("theoretical"))
     )

@@ -16,6 +16,7 @@ from vendlens.functions.distributions import f_upper
 from vendlens.operators import anova, describe
 from vendlens.plans import cohorts, sales
 from vendlens.sources.tables import Tables
+from vendlens.operators.totals import with_totals
 
 FIRST_MONTH = "2018-01-01"
 
@@ -140,7 +141,7 @@ def one_vs_rest_anova(spark: SparkSession, source_dir: str) -> DataFrame:
     ssw = F.col("_sst") - ssb
     ok = (n2 > 0) & (n > 2) & (ssw > 0)
     f = F.when(ok, ssb / (ssw / (n - 2)))
-    return per.crossJoin(tot).select(
+    return with_totals(per, tot).select(
         "product_id", n1.cast("bigint").alias("n_this"), m1.alias("mean_this"), m2.alias("mean_rest"),
         f.alias("f"), f_upper(f, 1.0, (n - 2).cast("double")).alias("p_value"),
     )
