@@ -112,3 +112,53 @@ def stable_cohort_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_volume_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's volume in 2020-12 and whether it reaches 15."""
     return store_volume_snapshot_from(panel(spark, source_dir))
+
+
+# DuckDB statements over the raw tables that state what the queries above return.
+PANEL_CTE = """panel AS (
+  SELECT store_id, month, start_date, machines, cpm,
+         lower(trim(has_data)) = 'yes' AS has_data_ok, lower(program) LIKE '%bundle%' AS bundle
+  FROM (
+    SELECT *, CAST(date_trunc('month', period) AS DATE) AS month,
+           row_number() OVER (PARTITION BY store_id, date_trunc('month', period)
+                              ORDER BY reported_at DESC, period DESC) AS rn
+    FROM outlet_months
+  ) WHERE rn = 1
+)"""
+
+COHORT_ASSORTMENT_CTE = PANEL_CTE + """,
+ca_rows AS (
+  SELECT * FROM panel
+  WHERE month BETWEEN DATE '2019-01-01' AND DATE '2019-12-01' AND month >= start_date
+),
+cohort_assortment AS (
+  SELECT store_id, month, machines, cpm FROM ca_rows WHERE store_id IN (
+    SELECT store_id FROM ca_rows GROUP BY store_id
+    HAVING bool_and(coalesce(has_data_ok AND bundle AND machines IS NOT NULL, false))
+       AND min(machines) = max(machines))
+)"""
+
+COHORT_SEQUENCES_CTE = PANEL_CTE + """,
+cs_rows AS (SELECT * FROM panel WHERE month >= DATE '2017-01-01' AND month >= start_date),
+cohort_sequences AS (
+  SELECT store_id, month FROM cs_rows WHERE store_id IN (
+    SELECT store_id FROM cs_rows GROUP BY store_id
+    HAVING bool_and(coalesce(has_data_ok AND bundle AND machines = 1, false)))
+)"""
+
+COHORT_TIERS_CTE = PANEL_CTE + """,
+ct_rows AS (SELECT * FROM panel WHERE month >= DATE '2018-01-01'),
+cohort_tiers AS (
+  SELECT store_id, month, cpm FROM ct_rows
+  WHERE coalesce(bundle, false) AND store_id IN (
+    SELECT store_id FROM ct_rows GROUP BY store_id
+    HAVING bool_and(coalesce(has_data_ok AND machines = 2, false))
+       AND coalesce(bool_or(CASE WHEN month = DATE '2020-12-01' THEN coalesce(cpm >= 15, false) END), false))
+)"""
+
+STABLE_COHORT_ASSORTMENT_SQL = "WITH " + COHORT_ASSORTMENT_CTE + " SELECT * FROM cohort_assortment"
+STABLE_COHORT_SEQUENCES_SQL = "WITH " + COHORT_SEQUENCES_CTE + " SELECT * FROM cohort_sequences"
+STABLE_COHORT_TIERS_SQL = "WITH " + COHORT_TIERS_CTE + " SELECT * FROM cohort_tiers"
+STORE_VOLUME_SNAPSHOT_SQL = (
+    "WITH " + PANEL_CTE + " SELECT store_id, cpm, cpm >= 15 AS qualifies FROM panel WHERE month = DATE '2020-12-01'"
+)

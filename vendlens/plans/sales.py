@@ -80,3 +80,52 @@ def lines_per_store_month_product(sales: DataFrame, since: str, excluded: Sequen
     return rows.groupBy("store_id", "month", "product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("cases")
     )
+
+
+def approx_product_month_quantiles_from(case_lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per product: number of (store, product, month) groups and approximate quartiles of their cases.
+
+    ``percentile_approx`` keeps a bounded sketch per product, merged map-side,
+    so no product's groups are ever gathered in one task; with accuracy A the
+    rank error is at most n / A.
+    """
+    per = case_lines.where(F.col("store_id").isNotNull()).groupBy("store_id", "product_id", "month").agg(
+        F.sum("quantity").alias("cases")
+    )
+    q = F.percentile_approx("cases", [0.25, 0.5, 0.75], accuracy)
+    return per.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "product_id", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
+    )
+
+
+def approx_product_month_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of monthly cases per store, product and month, per product."""
+    return approx_product_month_quantiles_from(case_sales(spark, source_dir))
+
+
+# DuckDB statements over the raw tables that state what the queries above return.
+CURRENT_LINES_CTE = """current_lines AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) AS rn FROM flavor_lines
+  ) WHERE rn = 1
+)"""
+
+CASE_SALES_CTE = CURRENT_LINES_CTE + """,
+case_sales AS (
+  SELECT l.line_id, l.store_id, l.product_id, f.product_name,
+         CAST(date_trunc('month', l.sale_date) AS DATE) AS month, l.quantity
+  FROM current_lines l JOIN flavors f ON l.product_id = f.product_id
+  WHERE lower(f.category) LIKE '%case%' AND l.quantity IS NOT NULL AND l.quantity <> 0
+    AND l.sale_date IS NOT NULL
+)"""
+
+PRODUCTS_PER_STORE_CTE = CASE_SALES_CTE + """,
+products_per_store AS (
+  SELECT store_id, count(DISTINCT trim(product_name)) AS products FROM case_sales
+  WHERE month >= DATE '2019-01-01' AND month < DATE '2020-01-01' AND store_id IS NOT NULL
+  GROUP BY store_id
+)"""
+
+CASE_SALES_SQL = "WITH " + CASE_SALES_CTE + " SELECT * FROM case_sales"
+
+PRODUCTS_PER_STORE_SQL = "WITH " + PRODUCTS_PER_STORE_CTE + " SELECT * FROM products_per_store"

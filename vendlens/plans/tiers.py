@@ -161,3 +161,44 @@ def tier_residual_qq(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normal quantile plot data for the overall residuals."""
     qq = describe.normal_qq(tier_anova_residuals(spark, source_dir), "residual", ["product_id", "month"])
     return qq.select("rank", "product_id", "month", "residual", "theoretical", "fitted_line", "lower_band", "upper_band")
+
+
+# DuckDB statements over the raw tables that state what the queries above return.
+COHORT_MONTH_LINES_CTE = sales.CASE_SALES_CTE + ",\n" + cohorts.COHORT_TIERS_CTE + """,
+cohort_month_lines AS (
+  SELECT c.store_id, c.month, s.line_id, s.product_id, s.quantity
+  FROM cohort_tiers c
+  LEFT JOIN (SELECT * FROM case_sales WHERE month >= DATE '2018-01-01') s
+    ON c.store_id = s.store_id AND c.month = s.month
+),
+monthly_cases AS (
+  SELECT product_id, month, sum(quantity) AS cases FROM cohort_month_lines
+  WHERE product_id IS NULL OR product_id NOT IN (10, 45, 46, 287, 7, 340)
+  GROUP BY product_id, month HAVING product_id IS NOT NULL
+),
+groups AS (
+  SELECT product_id, count(cases) AS n, avg(cases) AS mean FROM monthly_cases GROUP BY product_id
+)"""
+
+COHORT_MONTH_LINES_SQL = "WITH " + COHORT_MONTH_LINES_CTE + " SELECT * FROM cohort_month_lines"
+
+MONTHLY_PRODUCT_CASES_TIERS_SQL = "WITH " + COHORT_MONTH_LINES_CTE + " SELECT * FROM monthly_cases"
+
+TIER_ANOVA_EFFECTS_SQL = "WITH " + COHORT_MONTH_LINES_CTE + """
+SELECT product_id, n, mean, mean - (SELECT avg(mean) FROM groups) AS effect, (SELECT avg(mean) FROM groups) AS grand
+FROM groups"""
+
+TIER_ANOVA_RESIDUALS_SQL = "WITH " + COHORT_MONTH_LINES_CTE + """,
+msw AS (
+  SELECT sum((m.cases - g.mean) * (m.cases - g.mean)) / (count(*) - (SELECT count(*) FROM groups)) AS msw
+  FROM monthly_cases m JOIN groups g USING (product_id)
+)
+SELECT m.product_id, m.month, m.cases, g.mean AS fitted, m.cases - g.mean AS residual,
+       CASE WHEN g.n > 1 AND msw.msw > 0 THEN (m.cases - g.mean) / sqrt(msw.msw * (1 - 1.0 / g.n)) END AS standardized
+FROM monthly_cases m JOIN groups g USING (product_id) CROSS JOIN msw"""
+
+TIER_GROUP_STATISTICS_SQL = "WITH " + COHORT_MONTH_LINES_CTE + """
+SELECT product_id, min(cases) AS min, quantile_cont(cases, 0.25) AS q1, quantile_cont(cases, 0.5) AS median,
+       quantile_cont(cases, 0.75) AS q3, max(cases) AS max, avg(cases) AS mean, stddev_samp(cases) AS sd,
+       count(cases) AS n, count(*) - count(cases) AS missing
+FROM monthly_cases GROUP BY product_id"""
