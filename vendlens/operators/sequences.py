@@ -23,6 +23,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendlens.operators.ranking import number_rows
 from vendlens.runtime import cut_lineage
 
 BASKET_SCHEMA = "sequence_id bigint, event_id int, size int, items array<bigint>"
@@ -101,6 +102,13 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, target_pairs:
     return lft.drop("_k").join(rgt.drop("_k"), ["sequence_id", "_salt"]).drop("_salt")
 
 
+def itemset_dictionary(occurrences: DataFrame) -> DataFrame:
+    """Dense integer id for every frequent item set (bounded by the frequent-set count)."""
+    return number_rows(occurrences.select("itemset").distinct(), ["itemset"], "set_id").select(
+        "itemset", F.col("set_id").cast("int").alias("set_id")
+    )
+
+
 def frequent_sequences(
     baskets: DataFrame,
     min_support: float,
@@ -111,41 +119,50 @@ def frequent_sequences(
     """Sequential patterns of at most ``max_sets`` item sets with support >= ``min_support``.
 
     Columns: sequence (array of ascending item sets), sets, freq, support.
+    Patterns are mined as arrays of integer item-set ids, which hash and
+    compare far faster than nested arrays, and translated back at the end.
     """
     spark = baskets.sparkSession
     n = n_sequences if n_sequences is not None else sequence_count(baskets)
     if n == 0:
         return spark.createDataFrame([], PATTERN_SCHEMA)
     threshold = min_count(n, min_support)
-    occ = itemset_events(frequent_itemset_occurrences(baskets, threshold))
+    occ_sets = cut_lineage(frequent_itemset_occurrences(baskets, threshold))
+    ids = cut_lineage(itemset_dictionary(occ_sets))
+    occ = occ_sets.join(ids, "itemset").groupBy("sequence_id", "set_id").agg(
+        F.array_sort(F.collect_list("event_id")).alias("events")
+    )
     occ = cut_lineage(occ)
-    state = occ.select("sequence_id", F.array("itemset").alias("sequence"), F.element_at("events", 1).alias("end"))
-    results = [
-        state.groupBy("sequence").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
-    ]
+    state = occ.select("sequence_id", F.array("set_id").alias("seq"), F.element_at("events", 1).alias("end"))
+    results = [state.groupBy("seq").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)]
     sets = 1
     while sets < max_sets:
         extended = (
-            salted_join(state, occ, "sequence", target_pairs)
+            salted_join(state, occ, "seq", target_pairs)
             .select(
                 "sequence_id",
-                F.concat("sequence", F.array("itemset")).alias("sequence"),
+                F.concat("seq", F.array("set_id")).alias("seq"),
                 F.array_min(F.filter("events", lambda e: e > F.col("end"))).alias("end"),
             )
             .where(F.col("end").isNotNull())
         )
-        counts = extended.groupBy("sequence").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
+        counts = extended.groupBy("seq").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
         counts = cut_lineage(counts)
         if counts.isEmpty():
             break
         results.append(counts)
         sets += 1
         if sets < max_sets:
-            state = cut_lineage(extended.join(counts.select("sequence"), "sequence", "left_semi"))
+            state = cut_lineage(extended.join(counts.select("seq"), "seq", "left_semi"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out.select(
+    # Translate id patterns back to item sets; the pattern table is result-sized.
+    parts = out.select("seq", "freq", F.posexplode("seq").alias("_pos", "set_id")).join(ids, "set_id")
+    patterns = parts.groupBy("seq", "freq").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "itemset"))), lambda x: x["itemset"]).alias("sequence")
+    )
+    return patterns.select(
         "sequence", F.size("sequence").cast("int").alias("sets"), F.col("freq").cast("bigint").alias("freq"),
         (F.col("freq") / F.lit(float(n))).alias("support"),
     )
