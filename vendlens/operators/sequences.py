@@ -11,9 +11,10 @@ of a store with itself over raw lines.
 Sequential patterns <S1, ..., Sk> keep, per sequence, the earliest event at
 which the pattern can be completed.  Greedy earliest matching is exact for
 subsequence containment, so extending a pattern by S only needs the first
-basket holding S after that event.  Each level is one join on sequence_id
-against the (sequence, item set, event list) table, one count, and a
-checkpoint that keeps the lineage short.
+basket holding S after that event, and the last level only needs to know
+whether S occurs after it at all.  Each level is one salted join on
+sequence_id against the (sequence, item set, events) table, one count keyed
+by integer ids, and a checkpoint that keeps the lineage short.
 """
 
 from __future__ import annotations
@@ -71,11 +72,6 @@ def frequent_itemset_occurrences(baskets: DataFrame, threshold: int, max_size: i
     return out
 
 
-def itemset_events(occurrences: DataFrame) -> DataFrame:
-    """Per sequence and frequent item set, the ascending events of the baskets holding it."""
-    return occurrences.groupBy("sequence_id", "itemset").agg(F.array_sort(F.collect_list("event_id")).alias("events"))
-
-
 def fan_out_salts(left: DataFrame, right: DataFrame, target_pairs: int) -> DataFrame:
     """Per sequence, how many salt buckets split its left x right pairs into chunks of ``target_pairs``.
 
@@ -114,46 +110,75 @@ def frequent_sequences(
     min_support: float,
     max_sets: int,
     n_sequences: int | None = None,
-    target_pairs: int = 1_000_000,
+    target_pairs: int = 100_000,
 ) -> DataFrame:
     """Sequential patterns of at most ``max_sets`` item sets with support >= ``min_support``.
 
     Columns: sequence (array of ascending item sets), sets, freq, support.
-    Patterns are mined as arrays of integer item-set ids, which hash and
-    compare far faster than nested arrays, and translated back at the end.
+
+    Item sets get dense integer ids and patterns get integer ids level by
+    level, so the large per-sequence joins and counts only move and hash
+    integers; item-set arrays are restored once, on the result-sized table.
+    Per sequence and item set only the first and last event (and, when a
+    pattern may still grow, the sorted event list) are kept: a sequence holds
+    <P, S> exactly when P can be completed before the last basket holding S,
+    so the final level is a plain integer comparison.
     """
     spark = baskets.sparkSession
     n = n_sequences if n_sequences is not None else sequence_count(baskets)
-    if n == 0:
+    if n == 0 or max_sets < 1:
         return spark.createDataFrame([], PATTERN_SCHEMA)
     threshold = min_count(n, min_support)
     occ_sets = cut_lineage(frequent_itemset_occurrences(baskets, threshold))
     ids = cut_lineage(itemset_dictionary(occ_sets))
-    occ = occ_sets.join(ids, "itemset").groupBy("sequence_id", "set_id").agg(
-        F.array_sort(F.collect_list("event_id")).alias("events")
+    held = [F.min("event_id").alias("first"), F.max("event_id").alias("last")]
+    if max_sets > 2:
+        held.append(F.array_sort(F.collect_list("event_id")).alias("events"))
+    occ = cut_lineage(occ_sets.join(ids, "itemset").groupBy("sequence_id", "set_id").agg(*held))
+    # Every frequent item set is a frequent one-set pattern; its pattern id is its set id.
+    level = cut_lineage(
+        occ.groupBy("set_id").agg(F.count(F.lit(1)).alias("freq")).select(
+            F.col("set_id").cast("bigint").alias("pat_id"), F.array("set_id").alias("seq"), "freq"
+        )
     )
-    occ = cut_lineage(occ)
-    state = occ.select("sequence_id", F.array("set_id").alias("seq"), F.element_at("events", 1).alias("end"))
-    results = [state.groupBy("seq").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)]
+    results = [level.select("seq", "freq")]
+    state = occ.select("sequence_id", F.col("set_id").cast("bigint").alias("pat_id"), F.col("first").alias("end"))
+    right = occ.drop("first")
     sets = 1
     while sets < max_sets:
-        extended = (
-            salted_join(state, occ, "seq", target_pairs)
-            .select(
-                "sequence_id",
-                F.concat("seq", F.array("set_id")).alias("seq"),
+        pairs = salted_join(state, right, "pat_id", target_pairs)
+        final = sets + 1 == max_sets
+        if final:
+            extended = pairs.where(F.col("last") > F.col("end")).select("sequence_id", "pat_id", "set_id")
+        else:
+            extended = pairs.select(
+                "sequence_id", "pat_id", "set_id",
                 F.array_min(F.filter("events", lambda e: e > F.col("end"))).alias("end"),
-            )
-            .where(F.col("end").isNotNull())
+            ).where(F.col("end").isNotNull())
+        # One 64-bit key per (pattern, set) pair hashes faster than two columns; both ids are dense.
+        pair_key = F.shiftleft(F.col("pat_id"), 32) + F.col("set_id").cast("bigint")
+        counts = cut_lineage(
+            extended.groupBy(pair_key.alias("_key")).agg(F.count(F.lit(1)).alias("freq"))
+            .where(F.col("freq") >= threshold)
+            .select(F.shiftright("_key", 32).alias("pat_id"), (F.col("_key").bitwiseAND(0xFFFFFFFF)).cast("int").alias("set_id"), "freq")
         )
-        counts = extended.groupBy("seq").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
-        counts = cut_lineage(counts)
         if counts.isEmpty():
             break
-        results.append(counts)
         sets += 1
-        if sets < max_sets:
-            state = cut_lineage(extended.join(counts.select("seq"), "seq", "left_semi"))
+        grown = counts.join(level.select("pat_id", "seq"), "pat_id").select(
+            "pat_id", "set_id", F.concat("seq", F.array("set_id")).alias("seq"), "freq"
+        )
+        if final:
+            results.append(grown.select("seq", "freq"))
+            break
+        grown = number_rows(grown, ["pat_id", "set_id"], "new_id")
+        level = grown.select(F.col("new_id").alias("pat_id"), "seq", "freq")
+        results.append(level.select("seq", "freq"))
+        state = cut_lineage(
+            extended.join(grown.select("pat_id", "set_id", "new_id"), ["pat_id", "set_id"]).select(
+                "sequence_id", F.col("new_id").alias("pat_id"), "end"
+            )
+        )
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
