@@ -118,7 +118,8 @@ def frequent_sequences(
 
     Item sets get dense integer ids and patterns get integer ids level by
     level, so the large per-sequence joins and counts only move and hash
-    integers; item-set arrays are restored once, on the result-sized table.
+    integers; a frequent pattern's item sets are attached by looking up its
+    parent pattern and its last item set.
     Per sequence and item set only the first and last event (and, when a
     pattern may still grow, the sorted event list) are kept: a sequence holds
     <P, S> exactly when P can be completed before the last basket holding S,
@@ -131,17 +132,19 @@ def frequent_sequences(
     threshold = min_count(n, min_support)
     occ_sets = cut_lineage(frequent_itemset_occurrences(baskets, threshold))
     ids = cut_lineage(itemset_dictionary(occ_sets))
+    lookup = _bounded_broadcast(ids, ids.count())
     held = [F.min("event_id").alias("first"), F.max("event_id").alias("last")]
     if max_sets > 2:
         held.append(F.array_sort(F.collect_list("event_id")).alias("events"))
     occ = cut_lineage(occ_sets.join(ids, "itemset").groupBy("sequence_id", "set_id").agg(*held))
     # Every frequent item set is a frequent one-set pattern; its pattern id is its set id.
     level = cut_lineage(
-        occ.groupBy("set_id").agg(F.count(F.lit(1)).alias("freq")).select(
-            F.col("set_id").cast("bigint").alias("pat_id"), F.array("set_id").alias("seq"), "freq"
+        occ.groupBy("set_id").agg(F.count(F.lit(1)).alias("freq")).join(lookup, "set_id").select(
+            F.col("set_id").cast("bigint").alias("pat_id"), F.array("itemset").alias("sequence"), "freq"
         )
     )
-    results = [level.select("seq", "freq")]
+    level_rows = level.count()
+    results = [level.select("sequence", "freq")]
     state = occ.select("sequence_id", F.col("set_id").cast("bigint").alias("pat_id"), F.col("first").alias("end"))
     right = occ.drop("first")
     sets = 1
@@ -165,15 +168,18 @@ def frequent_sequences(
         if counts.isEmpty():
             break
         sets += 1
-        grown = counts.join(level.select("pat_id", "seq"), "pat_id").select(
-            "pat_id", "set_id", F.concat("seq", F.array("set_id")).alias("seq"), "freq"
+        # The new pattern is its parent followed by the item set: two lookups, no regrouping of the result.
+        parents = _bounded_broadcast(level.select("pat_id", F.col("sequence").alias("_parent")), level_rows)
+        grown = counts.join(parents, "pat_id").join(lookup, "set_id").select(
+            "pat_id", "set_id", F.concat("_parent", F.array("itemset")).alias("sequence"), "freq"
         )
         if final:
-            results.append(grown.select("seq", "freq"))
+            results.append(grown.select("sequence", "freq"))
             break
         grown = number_rows(grown, ["pat_id", "set_id"], "new_id")
-        level = grown.select(F.col("new_id").alias("pat_id"), "seq", "freq")
-        results.append(level.select("seq", "freq"))
+        level = grown.select(F.col("new_id").alias("pat_id"), "sequence", "freq")
+        level_rows = level.count()
+        results.append(level.select("sequence", "freq"))
         state = cut_lineage(
             extended.join(grown.select("pat_id", "set_id", "new_id"), ["pat_id", "set_id"]).select(
                 "sequence_id", F.col("new_id").alias("pat_id"), "end"
@@ -182,17 +188,21 @@ def frequent_sequences(
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    # Translate id patterns back to item sets; the pattern table is result-sized.
-    parts = out.select("seq", "freq", F.posexplode("seq").alias("_pos", "set_id")).join(ids, "set_id")
-    patterns = parts.groupBy("seq", "freq").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "itemset"))), lambda x: x["itemset"]).alias("sequence")
-    )
-    return patterns.select(
+    return out.select(
         "sequence", F.size("sequence").cast("int").alias("sets"), F.col("freq").cast("bigint").alias("freq"),
         (F.col("freq") / F.lit(float(n))).alias("support"),
     )
 
 
+# Largest dictionary (item sets or patterns, a few dozen bytes each) shipped whole to every task.
+BROADCAST_ROWS = 500_000
+
+
+def _bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its counted size is within the bound, else left to a shuffle join."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def rules_from_patterns(patterns: DataFrame, n_sequences: int) -> DataFrame:
     """Rules A => B from two-set patterns <A, B>, keeping the counts used for exact comparisons.
 
