@@ -208,13 +208,17 @@ def rules_from_patterns(patterns: DataFrame, n_sequences: int) -> DataFrame:
 
     Columns: antecedent, consequent, support, confidence, lift, freq_ab, freq_a, freq_b.
     """
-    one = patterns.where(F.col("sets") == 1).select(F.element_at("sequence", 1).alias("_set"), F.col("freq").alias("_f"))
+    one = cut_lineage(
+        patterns.where(F.col("sets") == 1).select(F.element_at("sequence", 1).alias("_set"), F.col("freq").alias("_f"))
+    )
+    one_rows = one.count()
     two = patterns.where(F.col("sets") == 2).select(
         F.element_at("sequence", 1).alias("antecedent"), F.element_at("sequence", 2).alias("consequent"),
         F.col("freq").alias("freq_ab"),
     )
-    a = one.select(F.col("_set").alias("antecedent"), F.col("_f").alias("freq_a"))
-    b = one.select(F.col("_set").alias("consequent"), F.col("_f").alias("freq_b"))
+    # One-set patterns are the frequent item sets: small next to the two-set patterns they annotate.
+    a = _bounded_broadcast(one.select(F.col("_set").alias("antecedent"), F.col("_f").alias("freq_a")), one_rows)
+    b = _bounded_broadcast(one.select(F.col("_set").alias("consequent"), F.col("_f").alias("freq_b")), one_rows)
     r = two.join(a, "antecedent").join(b, "consequent")
     n = float(n_sequences)
     conf = F.col("freq_ab") / F.col("freq_a")
