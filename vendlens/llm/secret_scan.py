@@ -105,9 +105,11 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, their places, and how many look live."""
     found = secret_findings(read_table(spark, source_dir, "documents"))
     findings = F.col("findings")
-    counts = [F.size(F.filter(findings, lambda f, k=kind: f.kind == k)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(findings, lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts,
+        "doc_id", *map(count, BASE_KINDS),
         F.sha2(_listed(F.filter(findings, lambda f: f.kind.isin(*BASE_KINDS))), 256).alias("base_sha256"),
         _listed(findings).alias("spans"), "n_live", "n_examples")
