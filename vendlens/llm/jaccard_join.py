@@ -32,6 +32,9 @@ from vendlens.runtime import cut_lineage
 #: Documents of a block that are searched in one task; larger blocks are searched part against part.
 PART = 4_000
 
+#: Bits of a hash that are kept once a text's shingles are counted: enough to compare sets, fewer to move.
+KEPT_BITS = 44
+
 BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256).astype(np.uint64)
 FACTOR = np.uint64(6364136223846793005)
 
@@ -108,7 +111,7 @@ def signatures(docs: DataFrame, size: int, percent: int, extra: int = 10) -> Dat
             sets = [shingle_hashes(t, size) for part in small_batches(batch, "text")
                     for t in part.column("text").to_pylist()]
             digests = np.array([_digest(s) for s in sets])
-            heads = [s[:len(s) - _at_least(len(s), percent) + max(1, len(s) * extra // 100)] for s in sets]
+            heads = [_narrow(s)[:len(s) - _at_least(len(s), percent) + max(1, len(s) * extra // 100)] for s in sets]
             first = np.zeros(len(sets), bool)
             first[np.unique(digests, return_index=True)[1]] = True
             owners = np.repeat(np.arange(len(sets)), [len(h) if f else 0 for h, f in zip(heads, first)])
@@ -131,6 +134,10 @@ def signatures(docs: DataFrame, size: int, percent: int, extra: int = 10) -> Dat
     return docs.select("doc", "text").mapInArrow(run, schema)
 
 
+def _narrow(hashes: np.ndarray) -> np.ndarray:
+    return np.unique(hashes & ((1 << KEPT_BITS) - 1))
+
+
 def _digest(hashes: np.ndarray) -> int:
     """Hash of a whole set; 0 for the empty one."""
     if not len(hashes):
@@ -141,8 +148,8 @@ def _digest(hashes: np.ndarray) -> int:
 
 def _candidates(signed: DataFrame, percent: int, extra: int = 10) -> DataFrame:
     """Digests of the sets that can have a partner, each with one text that has it: digest, doc."""
-    rows = signed.select("digest", F.explode("open").alias("hash"), F.lit(False).alias("told")).unionByName(
-        signed.select("digest", F.explode("shared").alias("hash"), F.lit(True).alias("told")))
+    rows = signed.select("digest", F.lit(False).alias("told"), F.explode("open").alias("hash")).unionByName(
+        signed.select("digest", F.lit(True).alias("told"), F.explode("shared").alias("hash")))
     # After the batches have settled their own, a hash comes once from each batch, however many texts have it.
     same = Window.partitionBy("hash")
     elsewhere = rows.select("digest", "told", (
@@ -164,7 +171,7 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
                 sets = [shingle_hashes(t, size) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("digest"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(sets, pa.list_(pa.int64()))], ["digest", "n", "hashes"])
+                     pa.array([_narrow(s) for s in sets], pa.list_(pa.int64()))], ["digest", "n", "hashes"])
 
     return docs.select("digest", "text").mapInArrow(run, "digest long, n long, hashes array<bigint>")
 
@@ -172,18 +179,18 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Sets that share an entry in each other's rarest shingles: block, digest, n, lists.
 
-    ``lists`` holds (length of the inverted list, hash) of the shingles that other
-    sets have too, shortest list first.
+    ``lists`` holds the shingles that other sets have too, the one with the
+    shortest inverted list first.  A set that repeated rows bring twice counts once.
     """
     entries = sets.select("digest", "n", F.explode("hashes").alias("hash"))
     lengths = cut_lineage(entries.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1"))
     listed = cut_lineage(
         entries.join(lengths, "hash").groupBy("digest", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("length", "hash"))).alias("lists")))
+        .agg(F.array_sort(F.collect_set(F.struct("length", "hash"))).getField("hash").alias("lists")))
     # One of the n - overlap + 1 rarest shingles is shared; those that only this set has come first.
     rarest = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("lists"))
     heads = cut_lineage(listed.where(rarest > 0).select(
-        "digest", F.explode(F.slice("lists", 1, rarest.cast("int"))).alias("entry")).select("digest", "entry.hash"))
+        "digest", F.explode(F.slice("lists", 1, rarest.cast("int"))).alias("hash")))
     lowest = cut_lineage(heads.groupBy("hash").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
                          .where("low < high").select("hash", "low"))
     stars = heads.join(lowest, "hash").select(F.col("low").alias("a"), F.col("digest").alias("b")).distinct()
@@ -198,7 +205,7 @@ def search(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     different parts are compared.  Sets that are connected already aren't compared again.
     """
     frame = frame.sort_values("digest").reset_index(drop=True)
-    hashes = [np.array([e["hash"] for e in entries], np.int64) for entries in frame.lists]
+    hashes = frame.lists.to_list()
     ordered = [np.sort(h) for h in hashes]
     n, parts = frame.n.to_numpy(), frame.part.to_numpy()
     two_parts = parts.min() != parts.max()
@@ -257,7 +264,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     candidates = cut_lineage(_candidates(signed, percent))
     if candidates.count() <= 1_000_000:  # 16 bytes each
         candidates = F.broadcast(candidates)
-    sets = cut_lineage(_set_table(texts.join(candidates, "doc"), size).dropDuplicates(["digest"]))
+    sets = cut_lineage(_set_table(texts.join(candidates, "doc"), size))
     links = cut_lineage(_links(cut_lineage(_blocks(sets, percent)), percent))
     groups = connected_components(links).select(F.col("node").alias("digest"), F.col("component").alias("group"))
     # A class of equal sets is named first, so that very large ones meet as one row each.
