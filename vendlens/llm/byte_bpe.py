@@ -30,7 +30,7 @@ from vendlens.llm.words import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries that each table of a worker holds before it starts afresh; what it forgets is worked out again.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 120_000
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendlens.llm.byte_bpe import small_batches
-from vendlens.llm.words import read_table
+from vendlens.llm.words import bounded_sample, read_table
 
-#: Labelled texts that the model is fitted on at most, taken in the order of a hash of id and text.
+#: Labelled texts that the model is fitted on at most, taken in the order of a hash of the id.
 TRAINING_TEXTS = 10_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -78,18 +78,16 @@ def _log_table(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, n
     return out
 
 
-def fit(texts: DataFrame, *, text_col: str = "text", label_col: str = "lang", max_texts: int = TRAINING_TEXTS,
+def fit(texts: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", max_texts: int = TRAINING_TEXTS,
         longest: int = 4) -> LanguageModel:
     """Model from labelled texts; rows with a null text or label are left out.
 
     The words of at most ``max_texts`` texts are counted by Spark; what comes to
     the driver is one row per language and word of that bounded sample.
     """
-    sample = (
-        texts.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-        .select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-        .orderBy(F.xxhash64("text", "label")).limit(max_texts)
-    )
+    labelled = texts.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    sample = bounded_sample(labelled, F.col(id_col), max_texts).select(
+        F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     rows = (
         sample.select("label", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where(F.col("word") != "").groupBy("label", "word").count().collect()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vendlens.llm.byte_bpe import small_batches
 from vendlens.llm.words import packed, read_table, unpacked
 
-#: Labelled texts of either label that the classifier is fitted on at most, in the order of a hash of the text.
+#: Labelled texts of either label that the classifier is fitted on at most, in the order of a hash of the id.
 TRAINING_TEXTS = 2_000
 
 PASSAGE_WORDS = 100
@@ -96,28 +96,27 @@ class PassageClassifier:
         return float(self.forward(passages(text), np.zeros(1, int))[0][0])
 
 
-def fit(texts: DataFrame, *, text_col: str = "text", label_col: str = "quality", max_texts: int = TRAINING_TEXTS,
-        passes: int = 30, batch: int = 64) -> PassageClassifier:
-    """Classifier from labelled texts; rows with a null label are left out.
+def fit(texts: DataFrame, *, text_col: str = "text", label_col: str = "quality", passes: int = 30, batch: int = 64,
+        ) -> PassageClassifier:
+    """Classifier from a bounded table of labelled texts, whose features come to the driver.
 
-    At most ``max_texts`` texts of either label are taken, and their passages'
-    features are made by Spark.  Without any label, every score is the starting one.
+    Rows with a null label are left out.  Without any label, every score is the
+    starting one.
     """
-    labelled = texts.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    sample = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("text")).limit(max_texts) for label in (0, 1)]
+    labelled = texts.where(F.col(label_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             rows = [passages(t).tobytes() for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(rows, pa.binary())], ["label", "rows"])
 
-    found = sample[0].unionByName(sample[1]).mapInArrow(run, "label double, rows binary").collect()
+    found = labelled.mapInArrow(run, "label double, rows binary").collect()
     model = PassageClassifier.start()
     if not found:
         return model
     documents = [np.frombuffer(r.rows, np.float32).reshape(-1, FEATURES) for r in found]
     labels = np.array([r.label for r in found])
-    # The sample holds as many of either label; the weight of the output's start is left to the data.
     rng = np.random.default_rng(5)
     weights = [model.encoder, model.tanh_gate, model.sigmoid_gate, model.attention, model.output]
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
@@ -155,10 +154,15 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> PassageClassifier:
-    """Classifier from the documents with a quality label; a fifth, by a checksum of the id, is held out."""
-    known = labels.where("quality is not null").select("doc_id", "quality")
-    return fit(docs.where(~_held_out()).select("doc_id", "text").join(known, "doc_id"))
+def fit_on_labels(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -> PassageClassifier:
+    """Classifier from the documents with a quality label; a fifth, by a checksum of the id, is held out.
+
+    At most ``max_texts`` documents of either label are used.  They are chosen in
+    the table of labels, so that no other text is moved.
+    """
+    chosen = [labels.where(~_held_out() & (F.col("quality") == label)).select("doc_id", "quality")
+              .orderBy(F.xxhash64("doc_id")).limit(max_texts) for label in (0, 1)]
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,6 +32,16 @@ def run_length(conditions: list[Column]) -> Column:
     return length
 
 
+def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
+    """The ``rows`` rows of ``df`` whose ``key`` hashes lowest, and any that repeat the last of these keys.
+
+    Only hashes are sorted; the rows themselves are filtered where they are read.
+    """
+    hashes = df.select(F.xxhash64(key).alias("hash")).orderBy("hash").limit(rows)
+    last = hashes.agg(F.max("hash")).first()[0]
+    return df.where(F.xxhash64(key) <= F.lit(last)) if last is not None else df.limit(0)
+
+
 def packed(df: DataFrame, *columns: Column) -> DataFrame:
     """``df`` as one struct column ``row`` beside ``columns``, so that names in it can't clash with a join's."""
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), *columns)
