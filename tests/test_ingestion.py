@@ -48,12 +48,49 @@ def test_ingest_splits_every_line_once(spark, scratch_dir):
     clean, quarantine = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
     sale_lines.ingest(lines, clean, quarantine)
     sale_lines.ingest(lines.union(lines), clean, quarantine)
-    ids_clean = [r[0] for r in spark.read.parquet(clean).select("line_id").collect()]
-    ids_bad = [r[0] for r in spark.read.parquet(quarantine).select("line_id").collect()]
+    ids_clean = [r[0] for r in sale_lines.read_clean(spark, clean).select("line_id").collect()]
+    ids_bad = [r[0] for r in sale_lines.read_quarantine(spark, quarantine).select("line_id").collect()]
     assert len(ids_clean) == len(set(ids_clean)) and not set(ids_clean) & set(ids_bad)
     assert set(ids_clean) | set(ids_bad) == {r[0] for r in lines.select("line_id").distinct().collect()}
 
 
+def _line(line_id, sale_date, loaded_at, store_id=1):
+    return (line_id, "INV-1", store_id, 7, sale_date, 2.0, 9.5, "web", loaded_at)
+
+
+def _lines(spark, rows):
+    return spark.createDataFrame(rows, read_table(spark, data_dir("odd"), "flavor_lines").schema)
+
+
+def test_corrected_line_leaves_its_old_month(spark, scratch_dir):
+    clean, quarantine = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
+    before = [_line(1, dt.date(2020, 2, 3), dt.datetime(2020, 3, 1)), _line(2, dt.date(2020, 5, 3), dt.datetime(2020, 6, 1))]
+    after = [*before, _line(1, dt.date(2020, 1, 3), dt.datetime(2020, 4, 1)),
+             _line(2, dt.date(2020, 5, 3), dt.datetime(2020, 7, 1), store_id=None)]
+    sale_lines.ingest(_lines(spark, before), clean, quarantine)
+    assert sale_lines.read_quarantine(spark, quarantine).count() == 0
+    sale_lines.ingest(_lines(spark, after), clean, quarantine)
+    assert [(r.line_id, r.month) for r in sale_lines.read_clean(spark, clean).collect()] == [(1, dt.date(2020, 1, 1))]
+    assert [r.line_id for r in sale_lines.read_quarantine(spark, quarantine).collect()] == [2]
+
+
+def test_lines_that_arrive_later_for_a_merged_day(spark, scratch_dir):
+    rows = [_line(i, dt.date(2020, 2, 3), dt.datetime(2020, 3, 1, i)) for i in range(3)]
+    sale_lines.upsert(spark, _lines(spark, rows[:2]), scratch_dir, buckets=2)
+    assert sorted(r.line_id for r in sale_lines.upsert(spark, _lines(spark, rows), scratch_dir, buckets=2).collect()) == [0, 1, 2]
+
+
+def test_month_that_left_the_source_leaves_the_panel(spark, scratch_dir):
+    panel = store_months.clean_panel_from(read_table(spark, data_dir("odd"), "outlet_months"))
+    kept = panel.where(F.col("month") != F.lit(dt.date(2019, 5, 1)))
+    assert kept.count() < panel.count()
+    store_months.write_panel(spark, panel, os.path.join(scratch_dir, "panel"))
+    assert _sorted(store_months.read_panel(spark, os.path.join(scratch_dir, "panel"))) == _sorted(panel.select(*store_months.PANEL_COLUMNS))
+    for _ in range(2):
+        store_months.write_panel(spark, kept, os.path.join(scratch_dir, "panel"))
+        assert store_months.read_panel(spark, os.path.join(scratch_dir, "panel")).count() == kept.count()
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
     lines = read_table(spark, data_dir("odd"), "flavor_lines")
     src = os.path.join(scratch_dir, "incoming")

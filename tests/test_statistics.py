@@ -128,3 +128,13 @@ def test_gamma_family_columns(spark):
         assert r.dg == pytest.approx((math.lgamma(x + h) - math.lgamma(x - h)) / (2 * h), rel=1e-6, abs=1e-6)
     euler = 0.5772156649015329
     assert rows[2].dg == pytest.approx(-euler, rel=1e-12) and rows[2].tg == pytest.approx(math.pi ** 2 / 6, rel=1e-12)
+
+
+def test_poisson_fits_without_spare_observations(spark):
+    from vendlens.operators import glm
+
+    constant = spark.createDataFrame([(i, 5.0, i % 2) for i in range(6)], "store int, y double, level int")
+    assert {r.t for r in glm.quasi_poisson_one_factor(constant, "y", "level", "l").collect()} == {None}
+    pair = spark.createDataFrame([(1, 3.0, 1), (2, 5.0, 1)], "store int, y double, level int")
+    assert [r.dffits for r in glm.poisson_dffits(pair, "y", "level", "store").collect()] == [None, None]
+    assert glm.poisson_fit_statistics(pair, "y", "level").first().lr_p is None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vendlens.plans import sales
-from vendlens.runtime import cut_lineage, workspace
+from vendlens.runtime import workspace, write_snapshot
 from vendlens.sources import sale_lines, store_months
 from vendlens.sources.tables import Tables
 
@@ -14,17 +14,15 @@ def ingest_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current, valid sale lines written to a month-partitioned clean table; rejects go to quarantine."""
     clean = workspace(spark, source_dir, "sale_lines_clean")
     sale_lines.ingest(Tables(spark, source_dir).flavor_lines, clean, workspace(spark, source_dir, "sale_lines_quarantine"))
-    return spark.read.parquet(clean).select(*sale_lines.CLEAN_COLUMNS)
+    return sale_lines.read_clean(spark, clean)
 
 
 def quarantine_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sale lines that fail validation, with the first failing reason, written to quarantine."""
     path = workspace(spark, source_dir, "sale_lines_quarantine")
-    current = cut_lineage(sale_lines.current_versions(Tables(spark, source_dir).flavor_lines))
-    sale_lines.quarantine_rows(current).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select(*sale_lines.QUARANTINE_COLUMNS)
+    current = sale_lines.current_versions(Tables(spark, source_dir).flavor_lines)
+    write_snapshot(sale_lines.quarantine_rows(current), path, "reason")
+    return sale_lines.read_quarantine(spark, path)
 
 
 def upsert_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,7 +34,7 @@ def ingest_store_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean store-by-month panel, written by month; a rerun rewrites changed months only."""
     path = workspace(spark, source_dir, "store_months")
     store_months.write_panel(spark, store_months.clean_panel_from(Tables(spark, source_dir).outlet_months), path)
-    return spark.read.parquet(path).select(*store_months.PANEL_COLUMNS)
+    return store_months.read_panel(spark, path)
 
 
 # DuckDB statements over the raw tables that state what the queries above return.

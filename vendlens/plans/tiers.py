@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vendlens.functions.distributions import f_upper
 from vendlens.operators import anova, describe
 from vendlens.plans import cohorts, sales
+from vendlens.runtime import cut_lineage
 from vendlens.sources.tables import Tables
 from vendlens.operators.totals import with_totals
 
@@ -154,12 +155,12 @@ def tier_group_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tier_residual_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of overall residuals in about thirty equal bins with round edges."""
-    return describe.count_histogram(tier_anova_residuals(spark, source_dir), "residual", bins=30)
+    return describe.count_histogram(cut_lineage(tier_anova_residuals(spark, source_dir)), "residual", bins=30)
 
 
 def tier_residual_qq(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normal quantile plot data for the overall residuals."""
-    qq = describe.normal_qq(tier_anova_residuals(spark, source_dir), "residual", ["product_id", "month"])
+    qq = describe.normal_qq(cut_lineage(tier_anova_residuals(spark, source_dir)), "residual", ["product_id", "month"])
     return qq.select("rank", "product_id", "month", "residual", "theoretical", "fitted_line", "lower_band", "upper_band")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +44,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables: the session's warehouse folder."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Folder under which jobs write their tables: the session's warehouse folder.
+
+    Unset, that is a folder of each machine, which only a local-mode session may use.
+    """
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = root.startswith("file:") and root.endswith("/spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.sql.warehouse.dir to a folder on shared storage")
+    return root
 
 
 def workspace(spark: SparkSession, source_dir: str, job: str) -> str:
@@ -65,3 +73,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def _snapshots(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete snapshots under ``path``, oldest first."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return sorted(n for n in names if n.startswith("snapshot-") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
+def write_snapshot(df: DataFrame, path: str, by: str) -> None:
+    """Write ``df`` as the newest complete version of a table, partitioned by ``by``.
+
+    Readers go on with the version before until Spark has committed this one;
+    earlier versions stay until their owner removes them.
+    """
+    df.write.partitionBy(by).parquet(f"{path}/snapshot-{time.time_ns():020d}")
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest complete version of a table; with the schema given, it may be without rows."""
+    return spark.read.schema(schema).parquet(f"{path}/{_snapshots(spark, path)[-1]}")

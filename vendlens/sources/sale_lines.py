@@ -8,9 +8,9 @@ ones to a quarantine table with the first failing check.
 Merges keep a line state table hash-partitioned into buckets of line_id.  A
 merge rewrites only the buckets its rows touch, taking per line the latest
 version among the stored and the incoming rows, so merging the same rows
-twice changes nothing and batches may arrive in any order.  Writes use
-Spark's dynamic partition overwrite: each bucket (or month) is replaced
-whole at job commit, so a rerun after a stop never leaves duplicates.
+twice changes nothing and batches may arrive in any order.  They use
+Spark's dynamic partition overwrite: each bucket is replaced whole at job
+commit, so a rerun after a stop never leaves duplicates.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from pyspark.sql.utils import AnalysisException
 
 from vendlens.functions.dates import lit_date, month_floor
 from vendlens.operators.versions import latest_version
-from vendlens.runtime import cut_lineage, path_exists
+from vendlens.runtime import cut_lineage, path_exists, read_snapshot, write_snapshot
 from vendlens.sources.tables import SCHEMAS
 
 LINE_COLUMNS = [c for c, _ in SCHEMAS["flavor_lines"]]
 FIRST_DAY, LAST_DAY = "2016-07-01", "2021-06-30"
 CLEAN_COLUMNS = LINE_COLUMNS + ["month"]
 QUARANTINE_COLUMNS = ["line_id", "store_id", "product_id", "sale_date", "reason"]
+CLEAN_SCHEMA = ", ".join(f"{c} {t.simpleString()}" for c, t in SCHEMAS["flavor_lines"]) + ", month date"
+QUARANTINE_SCHEMA = "line_id bigint, store_id bigint, product_id bigint, sale_date date, reason string"
 
 
 def rejection_reason(first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> F.Column:
@@ -73,11 +75,23 @@ def ingest(lines: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Collapse versions, then write valid lines by month and rejected lines by reason.
 
     The current versions are materialised once and both tables are derived
-    from that checkpoint, so every line_id lands in exactly one of them.
+    from that checkpoint, so every line_id lands in exactly one of them.  Both
+    are written as new snapshots: a correction may move a line to another month
+    or table, where its old place must not stay.
     """
     current = cut_lineage(current_versions(lines))
-    _write_partitions(clean_rows(current), clean_path, "month")
-    _write_partitions(quarantine_rows(current), quarantine_path, "reason")
+    write_snapshot(clean_rows(current), clean_path, "month")
+    write_snapshot(quarantine_rows(current), quarantine_path, "reason")
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The valid lines that ``ingest`` wrote last."""
+    return read_snapshot(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines that ``ingest`` wrote last."""
+    return read_snapshot(spark, path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
 # ------------------------------------------------------------------ merges
@@ -113,9 +127,11 @@ def merge_lines(spark: SparkSession, incoming: DataFrame, state_path: str, bucke
     return merged
 
 
-def batch_days(lines: DataFrame) -> list[dt.date]:
-    """Calendar days of loaded_at, ascending: the load batches of the table."""
-    return [r[0] for r in lines.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+def batch_days(lines: DataFrame) -> list[tuple[dt.date, int, str]]:
+    """Load batches by calendar day of loaded_at, ascending: day, number of lines and a digest of them."""
+    digest = F.sum(F.xxhash64(*LINE_COLUMNS).cast("decimal(38,0)")).cast("string")
+    days = lines.groupBy(F.to_date("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("lines"), digest.alias("digest"))
+    return [tuple(r) for r in days.orderBy("day").collect()]
 
 
 def _chunks(items: list, size: int) -> Iterable[list]:
@@ -132,19 +148,19 @@ def upsert(
 ) -> DataFrame:
     """Merge the table's daily load batches into a persistent target, in day order.
 
-    The target keeps a log of merged batch days; a restart skips them and
-    resumes with the first day not yet merged.  Consecutive days are merged
-    together (``days_per_merge`` per job): the latest-version rule gives the
-    same state whether days are merged one by one or together.
+    The target keeps a log of merged batches; a restart skips those that are
+    unchanged and merges a day again when lines have come or changed since,
+    which the latest-version rule makes harmless.  Consecutive days are merged
+    together (``days_per_merge`` per job): the state is the same either way.
     """
-    state_path, log_path = f"{target}/lines", f"{target}/merged_batches"
+    state_path, log_path = f"{target}/lines", f"{target}/merged_days"
     log = read_or_none(spark, log_path)
-    done = set() if log is None else {r[0] for r in log.select("day").collect()}
-    pending = [d for d in batch_days(lines) if d not in done]
+    done = set() if log is None else {tuple(r) for r in log.select("day", "lines", "digest").collect()}
+    pending = [batch for batch in batch_days(lines) if batch not in done]
     for chunk in _chunks(pending, days_per_merge):
-        batch = lines.where(F.to_date("loaded_at").isin(chunk))
+        batch = lines.where(F.to_date("loaded_at").isin([day for day, _, _ in chunk]))
         merge_lines(spark, batch, state_path, buckets)
-        spark.createDataFrame([(d,) for d in chunk], "day date").write.mode("append").parquet(log_path)
+        spark.createDataFrame(chunk, "day date, lines bigint, digest string").write.mode("append").parquet(log_path)
     out = read_or_none(spark, state_path)
     if out is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t.simpleString()}" for c, t in SCHEMAS["flavor_lines"]))

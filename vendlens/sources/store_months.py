@@ -12,6 +12,10 @@ from vendlens.runtime import cut_lineage
 from vendlens.sources.sale_lines import read_or_none
 
 PANEL_COLUMNS = ["store_id", "month", "start_date", "machines", "has_data_ok", "bundle", "cpm", "reported_at"]
+PANEL_SCHEMA = ("store_id bigint, month date, start_date date, machines bigint, has_data_ok boolean, bundle boolean, "
+                "cpm double, reported_at timestamp_ntz")
+#: A stored row that isn't the mark of a month that has left the panel.
+IS_REPORT = "store_id is not null or reported_at is not null or machines is not null or start_date is not null"
 
 
 def clean_panel_from(outlet_months: DataFrame) -> DataFrame:
@@ -36,9 +40,17 @@ def month_fingerprints(panel: DataFrame) -> DataFrame:
 
 
 def write_panel(spark: SparkSession, panel: DataFrame, path: str) -> list:
-    """Write the months whose content differs from the stored panel; return those months."""
+    """Write the months whose content differs from the stored panel; return those months.
+
+    A month that has left the panel gets one row without values in place of its
+    rows, which ``read_panel`` leaves out.
+    """
     panel = cut_lineage(panel.select(*PANEL_COLUMNS))
     stored = read_or_none(spark, path)
+    if stored is not None:
+        gone = stored.where(IS_REPORT).select("month").distinct().join(
+            panel.select("month").distinct(), "month", "left_anti")
+        panel = cut_lineage(panel.unionByName(gone, allowMissingColumns=True))
     if stored is None:
         changed = panel.select("month").distinct()
     else:
@@ -54,3 +66,11 @@ def write_panel(spark: SparkSession, panel: DataFrame, path: str) -> list:
         (panel.where(F.col("month").isin(months)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
     return months
+
+
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The panel that ``write_panel`` has stored; without rows if there is nothing yet."""
+    stored = read_or_none(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], PANEL_SCHEMA)
+    return stored.where(IS_REPORT).select(*PANEL_COLUMNS)
