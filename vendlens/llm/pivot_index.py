@@ -77,20 +77,24 @@ def index_vectors(vectors: DataFrame, pivots: int = PIVOTS, nearest: int = NEARE
     return vectors.mapInPandas(run, vectors.selectExpr("*", *LISTS).schema)
 
 
-def _smallest_shared(a: list[int], b: list[int]) -> int:
-    """Key of the two lowest pivots that two vectors share: the one list in which their pair counts."""
-    low = sorted(set(a) & set(b))[:2]
-    return low[0] * 65_536 + low[1] if len(low) == 2 else 0
+def _counts_here(key: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of rows of pivots have ``key`` as the list of the two lowest pivots that they share.
+
+    Vectors meet in every list that they share; their link counts in this one.
+    """
+    shared = np.sort(np.where((left[:, :, None] == right[:, None, :]).any(2), left, 65_535), axis=1)
+    return shared[:, 0] * 65_536 + shared[:, 1] == key if left.shape[1] > 1 else np.full(len(left), key == 0)
 
 
 def _links(key: int, left: pd.DataFrame, right: pd.DataFrame, same: bool, threshold: float) -> list[tuple]:
     """Links between two blocks of an inverted list, as sums per vector and a forest that joins them."""
     a, b = _units(left.vector), _units(right.vector)
+    pivots = np.stack(left.near.to_numpy()), np.stack(right.near.to_numpy())
+    nodes, copies = (left.node.to_numpy(), right.node.to_numpy()), (left.copies.to_numpy(), right.copies.to_numpy())
     rows, cols = np.nonzero(a @ b.T >= threshold - 1e-9)
     if same:
         rows, cols = rows[rows < cols], cols[rows < cols]
-    close = np.einsum("ij,ij->i", a[rows], b[cols]) >= threshold
-    out: dict[int, list[int]] = {}
+    sums: dict[int, int] = {}
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -98,17 +102,17 @@ def _links(key: int, left: pd.DataFrame, right: pd.DataFrame, same: bool, thresh
             parent[x] = x = parent[parent[x]]
         return x
 
-    near = left.near.to_list(), right.near.to_list()
-    nodes = left.node.to_list(), right.node.to_list()
-    copies = left.copies.to_list(), right.copies.to_list()
-    for i, j in zip(rows[close].tolist(), cols[close].tolist()):
-        if _smallest_shared(near[0][i], near[1][j]) == key:
-            x, y = nodes[0][i], nodes[1][j]
-            out.setdefault(x, [0, x])[0] += copies[1][j]
-            out.setdefault(y, [0, y])[0] += copies[0][i]
+    for start in range(0, len(rows), 100_000):
+        i, j = rows[start:start + 100_000], cols[start:start + 100_000]
+        close = (np.einsum("ij,ij->i", a[i], b[j]) >= threshold) & _counts_here(key, pivots[0][i], pivots[1][j])
+        i, j = i[close], j[close]
+        for x, y, more_x, more_y in zip(nodes[0][i].tolist(), nodes[1][j].tolist(),
+                                        copies[1][j].tolist(), copies[0][i].tolist()):
+            sums[x] = sums.get(x, 0) + more_x
+            sums[y] = sums.get(y, 0) + more_y
             low, high = sorted((root(x), root(y)))
             parent[high] = low
-    return [(x, n, root(x)) for x, (n, _) in out.items()]
+    return [(x, n, root(x)) for x, n in sums.items()]
 
 
 def linked_vectors(indexed: DataFrame, threshold: float) -> DataFrame:
