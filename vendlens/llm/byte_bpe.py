@@ -29,8 +29,10 @@ from vendlens.llm.words import read_table
 #: Splits a text into the pieces that are encoded on their own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that each table of a worker holds before it starts afresh; what it forgets is worked out again.
-TABLE_SIZE = 120_000
+#: Transitions and pieces that a worker holds before it starts afresh; what it forgets is worked out again.
+#: A transition takes about five times the memory of a piece.
+TRANSITIONS = 200_000
+PIECES = 400_000
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -138,7 +140,7 @@ class Transducer:
         data = piece.encode()
         if data in self.ranks:
             return [self.ranks[data]]
-        if len(self.steps) >= TABLE_SIZE:
+        if len(self.steps) >= TRANSITIONS:
             self.forget()
         steps, state, out = self.steps, 0, []
         for byte in data:
@@ -153,7 +155,7 @@ class Transducer:
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
         table, found = self.pieces, []
-        if len(table) >= TABLE_SIZE:
+        if len(table) >= PIECES:
             table.clear()
         for piece in PATTERN.findall(text):
             ids = table.get(piece)
