@@ -5,11 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import statistics
 from fractions import Fraction
 
 import pytest
 
 from vendlens.operators import sequences as seq
+from vendlens.operators import two_step
+from vendlens.plans import next_purchase
 
 SCHEMA = "sequence_id bigint, event_id int, size int, items array<bigint>"
 
@@ -70,8 +73,17 @@ def test_two_step_patterns_match_brute_force(spark, seed):
     rows = random_baskets(seed)
     df = spark.createDataFrame(rows, SCHEMA)
     expected, n = brute_patterns(rows, 0.3, 2)
-    got = spark_patterns(seq.frequent_sequences(df, 0.3, 2))
-    assert got == expected
+    assert spark_patterns(seq.frequent_sequences(df, 0.3, 2)) == expected
+    mined = two_step.mine_two_steps(df, 0.3)
+    assert spark_patterns(two_step.two_step_patterns(mined)) == expected
+    groups = {}
+    for pattern, freq in expected.items():
+        groups.setdefault((len(pattern), sum(map(len, pattern))), []).append(freq / n)
+    summary = {(r.sets, r["items"]): (r.patterns, r.min_support, r.median_support, r.max_support)
+               for r in two_step.two_step_summary(mined).collect()}
+    assert summary.keys() == groups.keys()
+    for key, supports in groups.items():
+        assert summary[key] == pytest.approx((len(supports), min(supports), statistics.median(supports), max(supports)))
 
 
 def test_longer_patterns_match_brute_force(spark):
@@ -81,6 +93,13 @@ def test_longer_patterns_match_brute_force(spark):
     assert spark_patterns(seq.frequent_sequences(df, 0.5, 3)) == expected
 
 
+def test_paths_of_single_items_match_brute_force(spark):
+    rows = random_baskets(6, stores=6, items=4)
+    expected, _ = brute_patterns(rows, 0.3, 3)
+    singles = {p: c for p, c in expected.items() if all(len(s) == 1 for s in p)}
+    assert spark_patterns(seq.frequent_sequences(spark.createDataFrame(rows, SCHEMA), 0.3, 3, max_items=1)) == singles
+
+
 def test_salted_join_gives_the_plain_join(spark):
     rows = random_baskets(9)
     df = spark.createDataFrame(rows, SCHEMA)
@@ -98,10 +117,8 @@ def test_support_never_exceeds_sub_patterns(spark):
 
 
 def rules_and_pruning(spark, rows):
-    df = spark.createDataFrame(rows, SCHEMA)
-    n = seq.sequence_count(df)
-    rules = seq.rules_from_patterns(seq.frequent_sequences(df, 0.1, 2, n), n)
-    return rules, seq.prune_redundant(rules)
+    mined = two_step.mine_two_steps(spark.createDataFrame(rows, SCHEMA), 0.1)
+    return two_step.two_step_rules(mined), two_step.informative_rules(mined)
 
 
 def test_rules_and_pruning_on_worked_example(spark):
@@ -133,6 +150,23 @@ def test_pruning_matches_pairwise_definition(spark, seed):
     assert got == expected
 
 
+def test_no_baskets_give_no_patterns(spark):
+    mined = two_step.mine_two_steps(spark.createDataFrame([], SCHEMA), 0.1)
+    for result in (two_step.two_step_patterns, two_step.two_step_rules, two_step.informative_rules, two_step.two_step_summary):
+        assert result(mined).count() == 0
+
+
+def test_reported_rules_are_filtered_named_and_ranked(spark):
+    rules = spark.createDataFrame(
+        [([1, 2], [3], 0.5, 0.9, 1.1), ([1], [3], 0.5, 0.9, 1.2), ([2], [9], 0.6, 0.7, 0.85),
+         ([1], [2], 0.9, 0.9, 1.0), ([1], [1, 3], 0.9, 0.9, 2.0), ([3], [2], 0.05, 0.9, 2.0)],
+        "antecedent array<bigint>, consequent array<bigint>, support double, confidence double, lift double")
+    flavors = spark.createDataFrame([(1, " Cola "), (2, "Lime"), (3, "Plum")], "product_id bigint, product_name string")
+    got = next_purchase.next_purchase_rules_from(rules, flavors).orderBy("rank").collect()
+    assert [(r["rank"], r.antecedent_names, r.consequent_names) for r in got] == [
+        (1, "Lime", "9"), (2, "Cola", "Plum"), (3, "Cola,Lime", "Plum")]
+
+
 def test_rule_labels_round_trip(spark):
     df = spark.createDataFrame([([1, 6], [9]), ([12], [3, 139])], "a array<bigint>, c array<bigint>")
     labelled = df.select(seq.rule_label(df.a, df.c).alias("label"))

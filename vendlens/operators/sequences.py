@@ -1,4 +1,4 @@
-"""Frequent item sets, sequential patterns and temporal rules over store baskets.
+"""Frequent item sets and sequential patterns over store baskets, and rule labels.
 
 A basket is (sequence_id, event_id, items); a sequence is one store's baskets
 in event order.  Support counts sequences, each once.
@@ -23,6 +23,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vendlens.operators.ranking import number_rows
 from vendlens.runtime import cut_lineage
@@ -98,6 +99,20 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, target_pairs:
     return lft.drop("_k").join(rgt.drop("_k"), ["sequence_id", "_salt"]).drop("_salt")
 
 
+# Largest dictionary of item sets or patterns shipped whole to every task.
+BROADCAST_BYTES = 64_000_000
+
+
+def broadcast_if_small(df: DataFrame, items: str = "itemset") -> DataFrame:
+    """``df`` marked for broadcast when its measured size is within the bound, else left to a shuffle join.
+
+    ``items`` is its array column; the rest of a row counts as 64 bytes.
+    """
+    cells = F.size(F.flatten(items)) + F.size(items) if isinstance(df.schema[items].dataType.elementType, ArrayType) else F.size(items)
+    size = df.agg(F.sum(cells.cast("bigint") * 8 + 64)).first()[0]
+    return F.broadcast(df) if (size or 0) <= BROADCAST_BYTES else df
+
+
 def itemset_dictionary(occurrences: DataFrame) -> DataFrame:
     """Dense integer id for every frequent item set (bounded by the frequent-set count)."""
     return number_rows(occurrences.select("itemset").distinct(), ["itemset"], "set_id").select(
@@ -111,9 +126,12 @@ def frequent_sequences(
     max_sets: int,
     n_sequences: int | None = None,
     target_pairs: int = 100_000,
+    max_items: int | None = None,
 ) -> DataFrame:
     """Sequential patterns of at most ``max_sets`` item sets with support >= ``min_support``.
 
+    ``max_items`` bounds the size of each item set; 1 gives paths of single items.
+
     Columns: sequence (array of ascending item sets), sets, freq, support.
 
     Item sets get dense integer ids and patterns get integer ids level by
@@ -130,9 +148,9 @@ def frequent_sequences(
     if n == 0 or max_sets < 1:
         return spark.createDataFrame([], PATTERN_SCHEMA)
     threshold = min_count(n, min_support)
-    occ_sets = cut_lineage(frequent_itemset_occurrences(baskets, threshold))
+    occ_sets = cut_lineage(frequent_itemset_occurrences(baskets, threshold, max_items))
     ids = cut_lineage(itemset_dictionary(occ_sets))
-    lookup = _bounded_broadcast(ids, ids.count())
+    lookup = broadcast_if_small(ids)
     held = [F.min("event_id").alias("first"), F.max("event_id").alias("last")]
     if max_sets > 2:
         held.append(F.array_sort(F.collect_list("event_id")).alias("events"))
@@ -143,7 +161,6 @@ def frequent_sequences(
             F.col("set_id").cast("bigint").alias("pat_id"), F.array("itemset").alias("sequence"), "freq"
         )
     )
-    level_rows = level.count()
     results = [level.select("sequence", "freq")]
     state = occ.select("sequence_id", F.col("set_id").cast("bigint").alias("pat_id"), F.col("first").alias("end"))
     right = occ.drop("first")
@@ -169,7 +186,7 @@ def frequent_sequences(
             break
         sets += 1
         # The new pattern is its parent followed by the item set: two lookups, no regrouping of the result.
-        parents = _bounded_broadcast(level.select("pat_id", F.col("sequence").alias("_parent")), level_rows)
+        parents = broadcast_if_small(level.select("pat_id", F.col("sequence").alias("_parent")), "_parent")
         grown = counts.join(parents, "pat_id").join(lookup, "set_id").select(
             "pat_id", "set_id", F.concat("_parent", F.array("itemset")).alias("sequence"), "freq"
         )
@@ -178,7 +195,6 @@ def frequent_sequences(
             break
         grown = number_rows(grown, ["pat_id", "set_id"], "new_id")
         level = grown.select(F.col("new_id").alias("pat_id"), "sequence", "freq")
-        level_rows = level.count()
         results.append(level.select("sequence", "freq"))
         state = cut_lineage(
             extended.join(grown.select("pat_id", "set_id", "new_id"), ["pat_id", "set_id"]).select(
@@ -194,80 +210,6 @@ def frequent_sequences(
     )
 
 
-# Largest dictionary (item sets or patterns, a few dozen bytes each) shipped whole to every task.
-BROADCAST_ROWS = 500_000
-
-
-def _bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` marked for broadcast when its counted size is within the bound, else left to a shuffle join."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
-def rules_from_patterns(patterns: DataFrame, n_sequences: int) -> DataFrame:
-    """Rules A => B from two-set patterns <A, B>, keeping the counts used for exact comparisons.
-
-    Columns: antecedent, consequent, support, confidence, lift, freq_ab, freq_a, freq_b.
-    """
-    one = cut_lineage(
-        patterns.where(F.col("sets") == 1).select(F.element_at("sequence", 1).alias("_set"), F.col("freq").alias("_f"))
-    )
-    one_rows = one.count()
-    two = patterns.where(F.col("sets") == 2).select(
-        F.element_at("sequence", 1).alias("antecedent"), F.element_at("sequence", 2).alias("consequent"),
-        F.col("freq").alias("freq_ab"),
-    )
-    # One-set patterns are the frequent item sets: small next to the two-set patterns they annotate.
-    a = _bounded_broadcast(one.select(F.col("_set").alias("antecedent"), F.col("_f").alias("freq_a")), one_rows)
-    b = _bounded_broadcast(one.select(F.col("_set").alias("consequent"), F.col("_f").alias("freq_b")), one_rows)
-    r = two.join(a, "antecedent").join(b, "consequent")
-    n = float(n_sequences)
-    conf = F.col("freq_ab") / F.col("freq_a")
-    return r.select(
-        "antecedent", "consequent", (F.col("freq_ab") / n).alias("support"), conf.alias("confidence"),
-        (conf / (F.col("freq_b") / n)).alias("lift"), "freq_ab", "freq_a", "freq_b",
-    )
-
-
-def prune_redundant(rules: DataFrame) -> DataFrame:
-    """Drop a rule when a rule with the same consequent, a proper-subset antecedent and at
-    least its confidence exists.  Confidences are compared as exact count ratios.
-
-    Every sub-antecedent rule of a frequent rule is itself frequent, so the
-    most confident proper-subset rule can be found level by level over
-    antecedent size: a rule looks only at its immediate subsets (one item
-    removed), each of which already carries the best of its own subsets.
-    Work is linear in rules times antecedent size; no two rules of the same
-    consequent are ever paired wholesale.
-    """
-    conf = F.struct((F.col("freq_ab") / F.col("freq_a")).alias("c"), F.col("freq_ab").alias("ab"), F.col("freq_a").alias("a"))
-    r = rules.withColumn("_k", F.size("antecedent")).withColumn("_own", conf)
-    max_k = r.agg(F.max("_k")).first()[0]
-    if max_k is None:
-        return rules
-    level = r.where(F.col("_k") == 1).withColumn("_best", F.lit(None).cast(r.schema["_own"].dataType))
-    level = cut_lineage(level)
-    kept = [level]
-    for k in range(2, max_k + 1):
-        below = level.select(
-            F.col("antecedent").alias("_sub"), "consequent", F.greatest("_own", "_best").alias("_cand")
-        )
-        cur = r.where(F.col("_k") == k)
-        subs = cur.select(
-            "antecedent", "consequent",
-            F.explode(F.transform("antecedent", lambda x: F.array_remove(F.col("antecedent"), x))).alias("_sub"),
-        )
-        best = subs.join(below, ["_sub", "consequent"]).groupBy("antecedent", "consequent").agg(
-            F.max("_cand").alias("_best")
-        )
-        level = cut_lineage(cur.join(best, ["antecedent", "consequent"], "left"))
-        kept.append(level)
-    out = kept[0]
-    for lv in kept[1:]:
-        out = out.unionByName(lv)
-    redundant = F.col("_best").isNotNull() & (F.col("_best.ab") * F.col("freq_a") >= F.col("freq_ab") * F.col("_best.a"))
-    return out.where(~redundant).drop("_k", "_own", "_best")
-
-
 def rule_label(antecedent: F.Column, consequent: F.Column) -> F.Column:
     """Text label of a rule, such as <{1,6}> => <{9}>."""
     return F.concat(
