@@ -303,7 +303,7 @@ def _fit_table(spark: SparkSession, fits: dict[str, beta.BetaFit], term_names: d
     for response, fit in sorted(fits.items()):
         for term, est, se in zip(fit.terms, fit.coef, fit.se):
             name = (term_names or {}).get(term, term)
-            row = [response, name, float(est), None if se != se else float(se), fit.n, float(fit.loglik)]
+            row = [response, name, None if est != est else float(est), None if se != se else float(se), fit.n, float(fit.loglik)]
             if with_r2:
                 row.append(None if fit.pseudo_r2 != fit.pseudo_r2 else float(fit.pseudo_r2))
             rows.append(row)
