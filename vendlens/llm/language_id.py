@@ -8,13 +8,13 @@ longest known ones first, then progressively shorter ones at a discount.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from vendlens.llm.words import bounded_sample, read_table
 #: Labelled texts that the model is fitted on at most, taken in the order of a hash of the id.
 TRAINING_TEXTS = 10_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass
