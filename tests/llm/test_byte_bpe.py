@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 import tiktoken
 
-from vendlens.llm.byte_bpe import SPLIT, Transducer, decode, decode_ids, default_ranks, encode_texts, parse_ranks
+from vendlens.llm.byte_bpe import (
+    ASCII_PATTERN, PATTERN, SPLIT, Transducer, decode, decode_ids, default_ranks, encode_texts, parse_ranks, token_table)
 from vendlens.llm.token_counts import count_by_section
 
 
@@ -28,17 +29,22 @@ def texts():
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(ranks, library):
-    coder = Transducer(ranks)
+    coder, tokens = Transducer(ranks), token_table(ranks)
     for text in texts():
         ids = coder.encode(text)
         assert ids.tolist() == library.encode_ordinary(text)
-        assert decode(ids, coder.tokens, chunk=3) == text
+        assert decode(ids, tokens, chunk=3) == text
 
 
 def test_cut_characters_decode_to_replacements(ranks):
-    coder = Transducer(ranks)
     single = np.array([ranks[b"\xc3"], ranks[b"a"]])
-    assert decode(single, coder.tokens) == "�a"
+    assert decode(single, token_table(ranks)) == "�a"
+
+
+def test_ascii_texts_split_as_all_others_do():
+    characters = list(map(chr, range(128)))
+    for text in (a + b + c for a in characters for b in characters for c in " a1'\n\x1c."):
+        assert ASCII_PATTERN.findall(text) == PATTERN.findall(text)
 
 
 def test_operators_keep_rows_and_columns(spark, library):

@@ -14,7 +14,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A transition takes about five times the memory of a piece.
 TRANSITIONS = 200_000
 PIECES = 400_000
+#: Characters of the longest piece that is held.
+PIECE_LENGTH = 64
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -40,6 +43,22 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+class PieceTable(dict):
+    """Token ids of pieces, as bytes; a piece is encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.encode(piece), np.int32).tobytes()
+        if len(piece) <= PIECE_LENGTH:
+            if len(self) >= PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Transducer:
     """Encodes pieces of text; one per worker process."""
 
@@ -59,9 +78,8 @@ class Transducer:
                     self.ends.append(None)
                 node = self.nodes[node][byte]
             self.ends[node] = rank
-        self.fits: dict[tuple[int, int], bool] = {}
         self.halves: dict[int, tuple[int, int]] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = PieceTable(self.encode_piece)
         self.forget()
 
     def forget(self) -> None:
@@ -69,6 +87,7 @@ class Transducer:
         self.states: list[tuple] = [((0, (), None),)]
         self.numbers: dict[tuple, int] = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, tuple]] = {}
+        self.fits: dict[tuple[int, int], bool] = {}
 
     def split(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge made ``token``; a single byte, or a token that no merge makes, gives itself."""
@@ -129,8 +148,9 @@ class Transducer:
             if reached is None and token is not None and self.follows(last, token):
                 reached = (0, (*waiting, token), token)
         opened.append(reached)
-        final = os.path.commonprefix([waiting for _, waiting, _ in opened])
-        after = tuple((node, waiting[len(final):], last) for node, waiting, last in opened)
+        # The earliest open place often waits for nothing; then no token is final.
+        final = os.path.commonprefix([waiting for _, waiting, _ in opened]) if opened[0][1] else ()
+        after = tuple((node, waiting[len(final):], last) for node, waiting, last in opened) if final else tuple(opened)
         if after not in self.numbers:
             self.numbers[after] = len(self.states)
             self.states.append(after)
@@ -154,19 +174,16 @@ class Transducer:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        table, found = self.pieces, []
-        if len(table) >= PIECES:
-            table.clear()
-        for piece in PATTERN.findall(text):
-            ids = table.get(piece)
-            if ids is None:
-                ids = table[piece] = np.array(self.encode_piece(piece), np.int32).tobytes()
-            found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
+        split = ASCII_PATTERN if text.isascii() else PATTERN
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, split.findall(text))), np.int32)
 
 
 PATTERN = regex.compile(SPLIT)
+#: The same for texts of ASCII characters only, where it is twice as fast.
+ASCII_PATTERN = re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", r"[^\t-\r A-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]")
+                           .replace(r"\p{N}", "[0-9]").replace(r"\S", r"[^\t-\r ]").replace(r"\s", r"[\t-\r ]"))
 _loaded: dict[str, Transducer] = {}
+_vocabularies: dict[str, np.ndarray] = {}
 
 
 def transducer(name: str) -> Transducer:
@@ -177,20 +194,36 @@ def transducer(name: str) -> Transducer:
     return _loaded[name]
 
 
+def vocabulary(name: str) -> np.ndarray:
+    """The bytes of each token by its id, from a rank file that Spark has sent."""
+    if name not in _vocabularies:
+        with open(SparkFiles.get(name), "rb") as f:
+            _vocabularies[name] = token_table(parse_ranks(f.read()))
+    return _vocabularies[name]
+
+
+def token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each token by its id; None where there is no such token."""
+    table = np.full(max(ranks.values(), default=-1) + 1, None, object)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
 def share_ranks(spark: SparkSession, path: str) -> str:
     """Send a rank file to all executors; returns the name under which they find it."""
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
 
 
-def decode(ids: np.ndarray, tokens: dict[int, bytes], chunk: int = 65_536) -> str:
+def decode(ids: np.ndarray, tokens: np.ndarray, chunk: int = 65_536) -> str:
     """Text of a stream of ids, taken in chunks.
 
     The UTF-8 decoder keeps the state of a character that a chunk's end cuts;
     bytes that are no UTF-8 become U+FFFD.
     """
     utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-    parts = [utf8.decode(b"".join(map(tokens.__getitem__, ids[i:i + chunk].tolist()))) for i in range(0, len(ids), chunk)]
+    parts = [utf8.decode(b"".join(tokens[ids[i:i + chunk]].tolist())) for i in range(0, len(ids), chunk)]
     return "".join(parts) + utf8.decode(b"", final=True)
 
 
@@ -240,7 +273,7 @@ def decode_ids(df: DataFrame, ranks_path: str, *, ids_col: str = "ids", text_col
     name = share_ranks(df.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = transducer(name).tokens
+        tokens = vocabulary(name)
         for batch in batches:
             for part in small_batches(batch, ids_col):
                 lists = part.column(ids_col)
