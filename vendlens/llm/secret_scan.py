@@ -26,6 +26,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----")
+KEY_END = re.compile(r"-{5,}END [A-Z ]*PRIVATE KEY-----")
+#: White space, also as source code and JSON spell it in strings.
+BLANK = r"(?:\s|\\[nrt])"
+#: Header lines, base64 lines and a shorter last one: a key whose END line is missing.
+KEY_BODY = re.compile(
+    rf"(?:{BLANK}*+[A-Za-z-]+:\x20[^\r\n\\]*+)*+(?:{BLANK}*+[A-Za-z0-9+/=]{{40,}}+)*+"
+    r"(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]++(?=\r?\n|\\n|\Z))?")
 #: Kinds in the order in which findings at the same place are listed.
 KINDS = ("assign", "access", "hex", "private_key")
 BASE_KINDS = KINDS[:3]
@@ -33,6 +40,20 @@ BASE_KINDS = KINDS[:3]
 FINDINGS = "array<struct<start:int,order:int,kind:string,stop:int,value:string>>"
 
 
+def private_keys(text: str) -> list[tuple[int, int, str]]:
+    """Private keys as (start, stop, body without white space), each through its END line.
+
+    Keys of one type begin alike, so only the whole body tells them apart.
+    """
+    found = []
+    for begin in PRIVATE_KEY.finditer(text):
+        rule = text.find("-----", begin.end())
+        end = KEY_END.match(text, rule) if rule >= 0 else None
+        last = rule if end else KEY_BODY.match(text, begin.end()).end()
+        found.append((begin.start(), end.end() if end else last, re.sub(BLANK, "", text[begin.end():last])))
+    return found
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str, int, str]]:
     """Candidates as (start, order of the kind, kind, stop, hash of the value), by place."""
     found = []
@@ -43,7 +64,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str, int, str]]:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     if "PRIVATE KEY" in text:
-        found += [(m.start(), 3, m.end(), text[m.end():m.end() + 64]) for m in PRIVATE_KEY.finditer(text)]
+        found += [(start, 3, stop, body) for start, stop, body in private_keys(text)]
     return [(start, order, KINDS[order], stop, hashlib.sha256(value.encode()).hexdigest()[:32])
             for start, order, stop, value in sorted(found)]
 
