@@ -35,6 +35,18 @@ def kept(data):
     return [c for *_, fields, c in found if fields], b"".join(data[a:b] for a, b, fields, _ in found if not fields)
 
 
+def test_compressed_pages_in_plain_records(spark, scratch_dir):
+    page = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + gzip.compress(b"<p>made up for the test</p>")
+    head = ("WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\n"
+            f"WARC-Payload-Digest: sha1:MADEUP\r\nContent-Length: {len(page)}\r\n\r\n")
+    whole = head.encode() + page + b"\r\n\r\n"
+    assert kept(whole + record(1) + whole) == ([page, b"body 1", page], b"")
+    assert kept(gzip.compress(whole) + whole) == ([page, page], b"")
+    with open(f"{scratch_dir}/crawl.warc", "wb") as file:
+        file.write(whole)
+    assert [(r.type, bytes(r.content)) for r in read_archives(spark, scratch_dir).collect()] == [("response", page)]
+
+
 def test_reader_goes_on_after_damage():
     good = [record(i) for i in range(4)]
     assert kept(b"".join(good)) == ([b"body 0", b"body 1", b"body 2", b"body 3"], b"")
@@ -44,5 +56,8 @@ def test_reader_goes_on_after_damage():
     members = [gzip.compress(r) for r in good]
     broken = members[1][:20] + b"\xff\xff" + members[1][22:]
     assert kept(members[0] + broken + members[2] + good[3]) == ([b"body 0", b"body 2", b"body 3"], broken)
+    older = good[2].replace(b"WARC/1.1", b"WARC/1.0")
+    assert kept(broken + older + members[3]) == ([b"body 2", b"body 3"], broken)
+    assert kept(wrong + members[1]) == ([b"body 1"], wrong)
     assert kept(good[0] + members[1]) == ([b"body 0", b"body 1"], b"")
     assert kept(b"") == ([], b"")

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from vendlens.llm.words import read_table
 from vendlens.runtime import checkpoint_dir, cut_lineage
 
-VERSION = b"WARC/1.1\r\n"
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 END = b"\r\n\r\n"
 MEMBER = b"\x1f\x8b\x08"
+#: Where an archive can go on after damage.
+START = re.compile(VERSION.pattern + b"|" + MEMBER)
 HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]+:[^\r\n]*\r\n)+)\r\n")
 
 #: Payloads below this size are stored each time; a revisit record would hardly be smaller.
@@ -78,62 +80,63 @@ def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
      .write.option("lineSep", "\n").option("maxRecordsPerFile", ARCHIVE_RECORDS).mode("errorifexists").text(path))
 
 
-def _plain(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
-    """Records and gaps of uncompressed data, as (start, stop, headers or None for a gap, content)."""
-    at = 0
-    while at < len(data):
-        head = HEADER.match(data, at)
-        if head:
-            fields = {k.strip().lower().decode(): v.strip().decode("utf-8", "replace")
-                      for k, v in (line.split(b":", 1) for line in head[1].splitlines())}
-            size = fields.get("content-length", "")
-            stop = head.end() + int(size) if size.isascii() and size.isdigit() else len(data) + 1
-            if data[stop:stop + 4] == END:
-                yield at, stop + 4, fields, data[head.end():stop]
-                at = stop + 4
-                continue
-        found = re.compile(rb"WARC/1\.[01]\r\n").search(data, at + 1)
-        after = found.start() if found else len(data)
-        yield at, after, None, b""
-        at = after
-
-
-def read_records(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
-    """Records and gaps of an archive, plain or made of gzip members; places are those in the file."""
+def _record(data: bytes, at: int) -> tuple[int, dict, bytes] | None:
+    """The whole record that begins at a place, as (stop, headers, content); its length is the one it names."""
+    head = HEADER.match(data, at)
+    if not head:
+        return None
+    fields = {k.strip().lower().decode(): v.strip().decode("utf-8", "replace")
+              for k, v in (line.split(b":", 1) for line in head[1].splitlines())}
+    size = fields.get("content-length", "")
+    stop = head.end() + int(size) if size.isascii() and size.isdigit() else len(data)
+    return (stop + 4, fields, data[head.end():stop]) if data[stop:stop + 4] == END else None
+
+
+def _member(data: bytes, at: int) -> tuple[int, bytes] | None:
+    """The whole gzip member that begins at a place, as (stop, what it holds)."""
+    if not data.startswith(MEMBER, at):
+        return None
+    member, parts = zlib.decompressobj(31), []
+    # Piece by piece, so that the rest of the archive isn't copied for each member.
+    while at < len(data) and not member.eof:
+        piece = data[at:at + 65_536]
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error:
+            return None
+        at += len(piece)
+    return (at - len(member.unused_data), b"".join(parts)) if member.eof else None
+
+
+def read_records(data: bytes, members: bool = True) -> Iterator[tuple[int, int, dict | None, bytes]]:
+    """Records and gaps of an archive, as (start, stop, headers or None for a gap, content).
+
+    Records are plain or, with ``members``, in gzip members; places are those in
+    the file.  The content of a whole record is never searched, whatever it holds.
+    """
     at = 0
     while at < len(data):
-        if data[at:at + 3] == MEMBER:
-            member = zlib.decompressobj(31)
-            try:
-                text = member.decompress(data[at:])
-                whole = member.eof
-            except zlib.error:
-                whole = False
-            if whole:
-                stop = len(data) - len(member.unused_data)
-                for _, _, fields, content in _plain(text):
-                    yield at, stop, fields, content
-                at = stop
-                continue
-            places = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p > 0]
-            after = min(places, default=len(data))
-            yield at, after, None, b""
-            at = after
+        if members and (member := _member(data, at)):
+            stop, text = member
+            for _, _, fields, content in read_records(text, members=False):
+                yield at, stop, fields, content
+        elif whole := _record(data, at):
+            stop, fields, content = whole
+            yield at, stop, fields, content
         else:
-            # Plain records go on to the next member that stands where a record could.
-            after = data.find(END + MEMBER, at)
-            stop = after + 4 if after >= 0 else len(data)
-            for start, end, fields, content in _plain(data[at:stop]):
-                yield at + start, at + end, fields, content
-            at = stop
+            found = (START if members else VERSION).search(data, at + 1)
+            stop = found.start() if found else len(data)
+            yield at, stop, None, b""
+        at = stop
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records of all archives of a folder, and the gaps between them.
 
     Returns file, start and stop (bytes), type, id, refers_to, payload_bytes,
-    payload_digest and content.  A record whose content doesn't have the digest it
-    names, and every gap, has the type ``damaged``.
+    payload_digest and content.  A record whose content doesn't have the SHA-256
+    digest it names, and every gap, has the type ``damaged``.  Other digests, and
+    those of HTTP messages, which leave out the HTTP header, aren't compared.
     """
     names = ["file", "start", "stop", "type", "id", "refers_to", "payload_bytes", "payload_digest", "content"]
 
@@ -149,10 +152,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 for start, stop, fields, content in read_records(data.as_py()):
                     fields = fields or {}
                     kind, size = fields.get("warc-type", "damaged"), len(content)
-                    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+                    named = fields.get("warc-payload-digest", "")
+                    digest = named.removeprefix("sha256:") or None
+                    http = fields.get("content-type", "").lower().startswith("application/http")
                     if kind == "revisit":
                         size = int(fields.get("payload-length", 0))
-                    elif digest and hashlib.sha256(content).hexdigest() != digest:
+                    elif named.startswith("sha256:") and not http and hashlib.sha256(content).hexdigest() != digest:
                         kind = "damaged"
                     rows.append((file.as_py(), start, stop, kind, page(fields.get("warc-record-id")),
                                  page(fields.get("warc-refers-to")), size, digest, content))
