@@ -1,14 +1,14 @@
-"""Removal of passages that repeat earlier text, by winnowed line hashes.
+"""Removal of passages that repeat earlier text, by digests of windows of lines.
 
 A passage is a run of whole lines with at least ``min_words`` words.  Every run
 of that size contains a whole window: the lines that begin within ``min_words``
-words of the window's first line.  Of each window the smallest line hash is its
-fingerprint, so equal passages carry equal fingerprints wherever they occur.
-Positions that share a fingerprint and the lines around it are joined to the
-earliest of them; pairs of later positions are never formed, however common a
-line is.  Matches are extended both ways by windows that begin and windows that
-end at each line: together they cover a repeated run to its first and last
-line.  The first occurrence stays, later ones are deleted.
+words of the window's first line.  Windows begin and end at every line, and each
+carries a digest of all its lines, so equal passages carry equal digests wherever
+they occur.  None are left out, as winnowing would: together the windows cover a
+repeated run to its first and last line, and no match has to be extended by
+comparing lines.  Each window is joined to the earliest equal one; pairs of later
+positions are never formed, however common a line is.  The first occurrence
+stays, later ones are deleted.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def _line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _windows(lines: DataFrame, min_words: int) -> DataFrame:
     """Windows of at least ``min_words`` words that begin or end at each line.
 
-    One row per window: doc, text_hash, first and last line, fingerprint (its
-    smallest line hash) and digest (of all its lines in order).
+    One row per window: doc, text_hash, first and last line, digest (of all its
+    lines in order) and mark (its smallest line hash, a second key beside the digest).
     """
     by_doc = Window.partitionBy("doc", "text_hash")
     running = by_doc.orderBy("line")
