@@ -9,9 +9,10 @@ share most of its shingles.  That gives three steps, none of which loses a link:
 2. Blocks.  What is left is indexed by shingle.  With the rarest shingles first,
    linked documents share an entry in the short lists; documents connected by
    such entries form a block.
-3. T-occurrence search in each block (DivideSkip): short inverted lists are
-   merged, counting how often a document occurs, the few long ones are only
-   probed by binary search, and documents that reach the overlap stay.
+3. T-occurrence search in each block: the short inverted lists are merged,
+   counting how often a document occurs.  No long lists are built: each document
+   found in a short one is compared with the other as a whole set, unless both are
+   connected already, and those that reach the overlap are linked.
 """
 
 from __future__ import annotations
