@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendlens.functions.distributions import f_upper
@@ -74,6 +74,50 @@ def one_way_anova(df: DataFrame, response: str, group: str, by: Sequence[str] =
     return table.drop(_ONE) if not by else table
 
 
+def two_group_p_value(a: Column, b: Column) -> Column:
+    """p-value of the analysis of variance of two groups, from structs with n, mean and ssd; null where it has none."""
+    n = a["n"] + b["n"]
+    ss_within = a["ssd"] + b["ssd"]
+    ss_between = a["n"] * b["n"] / n * (a["mean"] - b["mean"]) ** 2
+    return F.when((n > 2) & (ss_within > 0), f_upper(ss_between / (ss_within / (n - 2)), 1.0, (n - 2).cast("double")))
+
+
+def leader_tiers(groups: DataFrame, key: str, level: float = 0.05) -> DataFrame:
+    """Tiers of groups of about the same mean, from a table with columns ``key``, n, mean and ssd.
+
+    Groups come by descending mean, ties by ``key``.  The first leads tier 1.  Each next one is tested against the leader
+    of the current tier and opens the next tier where p < ``level``, or where there is no p and the means differ.  Every
+    step needs the leader before it, so the fold runs over one array with an entry per group; tests and rows of the
+    result come from its leaders alone.
+
+    Columns: ``key``, tier, leader, n, mean, p_value (of the test that placed the group; null for the first).
+    """
+    entry = F.struct((-F.col("mean")).alias("order"), F.col(key).alias("key"), "n", "mean", "ssd")
+    sorted_groups = groups.where(F.col("n") > 0).agg(F.sort_array(F.collect_list(entry)).alias("g")).where(F.size("g") > 0)
+
+    def opens(leader: Column, group: Column) -> Column:
+        return F.coalesce(two_group_p_value(leader, group) < level, leader["mean"] != group["mean"])
+
+    def step(state: Column, group: Column) -> Column:
+        place = state["place"] + 1
+        new = opens(F.element_at(F.col("g"), F.element_at(state["starts"], -1)), group)
+        return F.struct(place.alias("place"), F.when(new, F.concat(state["starts"], F.array(place))).otherwise(
+            state["starts"]).alias("starts"))
+
+    start = F.struct(F.lit(1).alias("place"), F.array(F.lit(1)).alias("starts"))
+    folded = sorted_groups.select("g", F.aggregate(F.slice("g", 2, F.size("g")), start, step)["starts"].alias("starts"))
+    tiers = folded.select("g", "starts", F.posexplode("starts").alias("_i", "_start")).select(
+        (F.col("_i") + 1).alias("tier"), F.element_at("g", F.col("_start")).alias("leader"),
+        F.when(F.col("_i") > 0, F.element_at("g", F.get("starts", F.col("_i") - 1))).alias("before"),
+        F.slice("g", F.col("_start"), F.coalesce(F.get("starts", F.col("_i") + 1), F.size("g") + 1) - F.col("_start")).alias("members"),
+    )
+    placed = tiers.select("tier", "leader", "before", F.explode("members").alias("m"))
+    compared = F.when(F.col("m.key") == F.col("leader.key"), F.col("before")).otherwise(F.col("leader"))
+    return placed.withColumn("_with", compared).select(
+        F.col("m.key").alias(key), F.col("tier").cast("int").alias("tier"), F.col("leader.key").alias("leader"), "m.n", "m.mean",
+        F.when(F.col("_with").isNotNull(), two_group_p_value(F.col("_with"), F.col("m"))).alias("p_value"))
+
+
 def anova_effects(df: DataFrame, response: str, group: str) -> DataFrame:
     """Sum-to-zero effects: group mean minus the unweighted mean of group means."""
     g = group_moments(df, response, [group]).where(F.col("n") > 0)

@@ -18,19 +18,22 @@ from pyspark.sql import functions as F
 from vendlens.operators.sequences import (
     PATTERN_SCHEMA, broadcast_if_small, frequent_itemset_occurrences, itemset_dictionary, min_count, salted_join,
     sequence_count)
+from vendlens.operators.ranking import number_rows
 from vendlens.runtime import cut_lineage
 
 
 @dataclass(frozen=True)
 class TwoStepPatterns:
-    """Frequent item sets with their classes, and the frequent pairs of classes.
+    """Frequent item sets with their classes, the frequent pairs of classes, and who holds which class.
 
     ``sets``: set_id, itemset, freq, first_class, last_class.
     ``pairs``: first_class, last_class, freq_ab, freq_a, freq_b.
+    ``holders``: sequence_id, first_class; a sequence holds all sets of a class or none.
     """
 
     sets: DataFrame
     pairs: DataFrame
+    holders: DataFrame
     n_sequences: int
 
 
@@ -81,7 +84,7 @@ def mine_two_steps(baskets: DataFrame, min_support: float, target_pairs: int = 1
         .groupBy("first_class", "last_class", "freq_a", "freq_b").agg(F.count(F.lit(1)).alias("freq_ab"))
         .where(F.col("freq_ab") >= threshold)
     )
-    return TwoStepPatterns(sets, pairs, n)
+    return TwoStepPatterns(sets, pairs, firsts.select("sequence_id", "first_class"), n)
 
 
 def _with_antecedents(mined: TwoStepPatterns, sets: DataFrame) -> DataFrame:
@@ -110,6 +113,40 @@ def two_step_rules(mined: TwoStepPatterns) -> DataFrame:
     return _with_consequents(mined, _with_antecedents(mined, mined.sets))
 
 
+def exact_ratio(part: F.Column, whole: F.Column) -> F.Column:
+    """A whole number that grows with part / whole and is equal for equal ratios; both below 2**31, part <= whole."""
+    scaled = F.shiftleft(part.cast("bigint"), 31)
+    rest = F.shiftleft(scaled % whole, 31)
+    return F.shiftleft(F.call_function("div", scaled, whole), 31) + F.call_function("div", rest, whole)
+
+
+def best_consequents(mined: TwoStepPatterns, min_lift: tuple[int, int]) -> DataFrame:
+    """For each sequence and single item that it never holds, the best rule whose antecedent it holds.
+
+    A rule counts when its lift is at least ``min_lift``, a fraction given as (numerator, denominator).  The best one has
+    the highest confidence, then the fewest antecedent items, then the antecedent that is smaller number by number.  All
+    sets of one class are held together and give equal confidences, so one set speaks for its class; and rules are put in
+    order once, so that each sequence only keeps a smallest number per item.
+
+    Columns: sequence_id, item, antecedent, freq_ab, freq_a, freq_b.
+    """
+    shortest = mined.sets.groupBy("first_class").agg(
+        F.min(F.struct(F.size("itemset").alias("size"), F.col("itemset").alias("antecedent"))).alias("_a"))
+    items = mined.sets.where(F.size("itemset") == 1).select("last_class", "first_class", F.col("itemset")[0].alias("item"))
+    ab, n, a, b = (c.cast("decimal(11,0)") for c in (
+        F.col("freq_ab"), F.lit(mined.n_sequences), F.col("freq_a"), F.col("freq_b")))
+    lifted = ab * n * min_lift[1] >= a * b * min_lift[0]
+    rules = mined.pairs.where(lifted).join(items.drop("first_class"), "last_class").join(shortest, "first_class").select(
+        "first_class", "item", "_a.size", "_a.antecedent", "freq_ab", "freq_a", "freq_b")
+    confidence = exact_ratio(F.col("freq_ab"), F.col("freq_a"))
+    ordered = number_rows(rules, [confidence.desc(), F.asc("size"), F.asc("antecedent"), F.asc("item")], "place")
+    reached = mined.holders.join(broadcast_if_small(ordered.select("first_class", "item", "place", "antecedent"), "antecedent")
+                                 .drop("antecedent"), "first_class")
+    owned = mined.holders.join(items.select("first_class", "item"), "first_class").select("sequence_id", "item")
+    best = reached.groupBy("sequence_id", "item").agg(F.min("place").alias("place")).join(owned, ["sequence_id", "item"], "left_anti")
+    return best.join(ordered.drop("item", "first_class", "size"), "place").drop("place")
+
+
 def two_step_patterns(mined: TwoStepPatterns) -> DataFrame:
     """Patterns of one or two item sets: sequence, sets, freq, support."""
     if mined.n_sequences == 0:

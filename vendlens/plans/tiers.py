@@ -148,6 +148,13 @@ def one_vs_rest_anova(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def derived_product_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales tiers found from the data: each product is tested against the best-selling one of the tier above it."""
+    groups = anova.group_moments(monthly_product_cases_tiers(spark, source_dir), "cases", ["product_id"])
+    return anova.leader_tiers(groups, "product_id").select(
+        "product_id", "tier", "leader", F.col("n").alias("months"), F.col("mean").alias("mean_cases"), "p_value")
+
+
 def tier_group_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-product summary of monthly cases."""
     return describe.group_statistics(monthly_product_cases_tiers(spark, source_dir), "cases", "product_id")
