@@ -8,6 +8,9 @@ buying store.  The unit is the area, so results describe areas, not buyers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,9 +185,12 @@ def area_indicator_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ sales side
 
 
-def area_product_groups_from(lines: DataFrame, flavors: DataFrame, current_outlets: DataFrame) -> DataFrame:
+def area_product_groups_from(lines: DataFrame, flavors: DataFrame, current_outlets: DataFrame,
+                             case_codes: Sequence[str] = ()) -> DataFrame:
     """Per area and case product in the period: net quantity (nulls skipped, 0 if none) and buying stores.
 
+    Products with a code of ``case_codes`` count as case products whatever their category.
+
     Current lines are first reduced to (store, product) totals, so the join
     to the store dimension and the distinct store count see one row per store
     and product however many lines a store has.
@@ -194,7 +200,8 @@ def area_product_groups_from(lines: DataFrame, flavors: DataFrame, current_outle
         (F.col("sale_date") >= lit_date(FIRST_DAY)) & (F.col("sale_date") <= lit_date(LAST_DAY))
         & F.col("store_id").isNotNull()
     )
-    products = flavors.where(F.col("category").contains("CASE")).select("product_id", "product_code")
+    is_case = F.col("category").contains("CASE") | F.col("product_code").isin(list(case_codes))
+    products = flavors.where(is_case).select("product_id", "product_code")
     per_store = in_period.join(products.select("product_id"), "product_id", "left_semi").groupBy(
         "store_id", "product_id"
     ).agg(F.sum("quantity").alias("_net"))
@@ -212,9 +219,9 @@ def area_product_mix_from(groups: DataFrame) -> DataFrame:
     return kept.withColumn("share", F.try_divide(F.col("net"), F.when(area_total != 0, area_total)))
 
 
-def _groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def _groups(spark: SparkSession, source_dir: str, case_codes: Sequence[str] = ()) -> DataFrame:
     t = Tables(spark, source_dir)
-    return area_product_groups_from(t.flavor_lines, t.flavors, outlets.current_outlets_from(t.outlets))
+    return area_product_groups_from(t.flavor_lines, t.flavors, outlets.current_outlets_from(t.outlets), case_codes)
 
 
 def area_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -274,6 +281,12 @@ def area_share_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return area_share_matrix_from(area_product_mix(spark, source_dir))
 
 
+def modelled_shares_from(mix: DataFrame) -> DataFrame:
+    """Areas that have a share for every modelled product, each the sum over the products of its code."""
+    wide = mix.groupBy("zip").pivot("product_code", list(MODELLED_CODES)).agg(F.sum("share"))
+    return wide.select("zip", *[F.col(f"`{c}`").alias(share_column(c)) for c in MODELLED_CODES]).dropna()
+
+
 def _open_unit(*cols: str) -> F.Column:
     cond = None
     for c in cols:
@@ -301,9 +314,10 @@ def _fit_table(spark: SparkSession, fits: dict[str, beta.BetaFit], term_names: d
                with_r2: bool = False) -> DataFrame:
     rows = []
     for response, fit in sorted(fits.items()):
+        loglik = None if fit.loglik != fit.loglik else float(fit.loglik)
         for term, est, se in zip(fit.terms, fit.coef, fit.se):
             name = (term_names or {}).get(term, term)
-            row = [response, name, None if est != est else float(est), None if se != se else float(se), fit.n, float(fit.loglik)]
+            row = [response, name, None if est != est else float(est), None if se != se else float(se), fit.n, loglik]
             if with_r2:
                 row.append(None if fit.pseudo_r2 != fit.pseudo_r2 else float(fit.pseudo_r2))
             rows.append(row)
@@ -322,23 +336,31 @@ def _product_share_names() -> dict[str, str]:
     return {share_column(c): c for c in MODELLED_CODES}
 
 
-def composition_on_mix_input(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long model input: one row per area and population share, with the eight product shares."""
+def responses_on_mix_input(responses: DataFrame, names: Sequence[str], shares: DataFrame) -> DataFrame:
+    """Long model input: a row per area and response, where all of ``names`` lie strictly inside (0, 1), with its product shares."""
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("response"), F.col(s).alias("y")) for s in names]))
+    return responses.where(_open_unit(*names)).select("zip", each.alias("_r")).select("zip", "_r.*").join(shares, "zip")
+
+
+def responses_on_mix_from(responses: DataFrame, names: Sequence[str], shares: DataFrame) -> DataFrame:
+    """Beta regression of each response on the product shares: one row per response and term.
+
+    A response without a finite maximum, or without any area, has nulls in all but n.
+    """
     xs = [share_column(c) for c in MODELLED_CODES]
-    table = area_model_table(spark, source_dir)
-    table = table.where(F.greatest(*[F.col(x).isNull() for x in xs]) == F.lit(False))
-    return table.select(
-        "zip", *xs,
-        F.explode(F.array(*[F.struct(F.lit(s).alias("response"), F.col(s).alias("y")) for s in SHARES])).alias("_r"),
-    ).select("_r.response", "zip", "_r.y", *xs)
+    fits = beta.beta_regression(cut_lineage(responses_on_mix_input(responses, names, shares)), "response", "y", xs)
+    none = np.full(len(xs) + 2, np.nan)
+    unfitted = beta.BetaFit(["(Intercept)", *xs, "(phi)"], none, none, n=0, loglik=np.nan, converged=False, iterations=0)
+    return _fit_table(responses.sparkSession, {name: fits.get(name, unfitted) for name in names}, _product_share_names())
+
+
+def _modelled_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelled_shares_from(area_product_mix_from(_groups(spark, source_dir, MODELLED_CODES)))
 
 
 def composition_on_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Four beta regressions: each population share on the shares of eight products."""
-    xs = [share_column(c) for c in MODELLED_CODES]
-    rows = cut_lineage(composition_on_mix_input(spark, source_dir))
-    fits = beta.beta_regression(rows, "response", "y", xs)
-    return _fit_table(spark, fits, _product_share_names())
+    return responses_on_mix_from(area_composition(spark, source_dir), SHARES, _modelled_shares(spark, source_dir))
 
 
 def mix_on_composition_input(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,17 +396,7 @@ def mix_on_composition_residuals(spark: SparkSession, source_dir: str) -> DataFr
 
 def indicators_on_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five beta regressions: each area social ratio on the shares of eight products."""
-    xs = [share_column(c) for c in MODELLED_CODES]
-    ind = area_indicator_shares(spark, source_dir).where(_open_unit(*INDICATORS))
-    matrix = area_share_matrix(spark, source_dir)
-    table = ind.join(matrix, "zip").where(F.greatest(*[F.col(x).isNull() for x in xs]) == F.lit(False))
-    long = table.select(
-        "zip", *xs,
-        F.explode(F.array(*[F.struct(F.lit(s).alias("response"), F.col(s).alias("y")) for s in INDICATORS])).alias("_r"),
-    ).select("_r.response", "zip", "_r.y", *xs)
-    rows = cut_lineage(long)
-    fits = beta.beta_regression(rows, "response", "y", xs)
-    return _fit_table(spark, fits, _product_share_names())
+    return responses_on_mix_from(area_indicator_shares(spark, source_dir), INDICATORS, _modelled_shares(spark, source_dir))
 
 
 def area_poisson_fit(spark: SparkSession, source_dir: str) -> DataFrame:
