@@ -9,6 +9,7 @@ import statistics
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from vendlens.operators import sequences as seq
 from vendlens.operators import two_step
@@ -169,12 +170,23 @@ def test_reported_rules_are_filtered_named_and_ranked(spark):
 
 def test_rule_labels_round_trip(spark):
     df = spark.createDataFrame([([1, 6], [9]), ([12], [3, 139])], "a array<bigint>, c array<bigint>")
-    labelled = df.select(seq.rule_label(df.a, df.c).alias("label"))
+    labelled = df.select(F.concat(seq.side_label(df.a), F.lit(seq.BETWEEN_SIDES), seq.side_label(df.c)).alias("label"))
     assert [r.label for r in labelled.collect()] == ["<{1,6}> => <{9}>", "<{12}> => <{3,139}>"]
-    a, c = seq.parse_rule_label(labelled.label)
-    back = labelled.select(a.alias("a"), c.alias("c")).collect()
-    assert [(r.a, r.c) for r in back] == [([1, 6], [9]), ([12], [3, 139])]
-    spaced = spark.createDataFrame([(" < { 6 , 1 } > => < { 9 } > ",)], "label string")
-    a, c = seq.parse_rule_label(spaced.label)
-    r = spaced.select(a.alias("a"), c.alias("c")).first()
-    assert (r.a, r.c) == ([1, 6], [9])
+    back = seq.parse_rule_labels(labelled).collect()
+    assert sorted((r.antecedent, r.consequent) for r in back) == [([1, 6], [9]), ([12], [3, 139])]
+
+
+def test_rule_labels_with_spaces_repeats_and_other_text(spark):
+    labels = [" < { 6 , 1 } > => < { 9 } > ", "<{1}>=><{9}>", "<{1}>=><{9}>", "<{1}>", "other => <{2}>", None]
+    got = seq.parse_rule_labels(spark.createDataFrame([(x, i) for i, x in enumerate(labels)], "label string, n int")).collect()
+    assert [(r.antecedent, r.consequent) for r in sorted(got, key=lambda r: r.n)] == [
+        ([1, 6], [9]), ([1], [9]), ([1], [9]), (None, None), (None, [2]), (None, None)]
+
+
+def test_parsed_labels_are_the_rules(spark, monkeypatch):
+    baskets = spark.createDataFrame(random_baskets(4), SCHEMA)
+    monkeypatch.setattr(next_purchase, "_baskets", lambda spark, source_dir: baskets)
+    columns = ["antecedent", "consequent", "support", "confidence", "lift"]
+    rules, parsed = next_purchase.sequence_rules(spark, ""), next_purchase.parse_rule_labels(spark, "")
+    assert rules.count() > 20
+    assert sorted(parsed.select(*columns).collect()) == sorted(rules.select(*columns).collect())

@@ -210,20 +210,38 @@ def frequent_sequences(
     )
 
 
-def rule_label(antecedent: F.Column, consequent: F.Column) -> F.Column:
-    """Text label of a rule, such as <{1,6}> => <{9}>."""
-    return F.concat(
-        F.lit("<{"), F.array_join(antecedent, ","), F.lit("}> => <{"), F.array_join(consequent, ","), F.lit("}>")
-    )
+#: What stands between the two sides of a rule label.
+BETWEEN_SIDES = " => "
+
+
+def side_label(itemset: F.Column) -> F.Column:
+    """Text of one side of a rule, such as <{1,6}>."""
+    return F.concat(F.lit("<{"), F.array_join(itemset, ","), F.lit("}>"))
 
 
-def parse_rule_label(label: F.Column) -> tuple[F.Column, F.Column]:
-    """Antecedent and consequent arrays of a rule label; spaces around ids and braces are ignored."""
-    pattern = r"^\s*<\s*\{([^}]*)\}\s*>\s*=>\s*<\s*\{([^}]*)\}\s*>\s*$"
+def parse_side(text: F.Column) -> F.Column:
+    """The ascending ids of one side of a rule label; spaces around ids and braces are ignored, other text gives null."""
+    body = F.regexp_extract(text, r"^\s*<\s*\{([^}]*)\}\s*>\s*$", 1)
+    ids = F.transform(F.filter(F.transform(F.split(body, ","), lambda s: F.trim(s)), lambda s: s != ""), lambda s: s.try_cast("bigint"))
+    return F.when(body != "", F.array_sort(ids))
 
-    def side(i: int) -> F.Column:
-        body = F.regexp_extract(label, pattern, i)
-        parts = F.filter(F.transform(F.split(body, ","), lambda s: F.trim(s)), lambda s: s != "")
-        return F.array_sort(F.transform(parts, lambda s: s.cast("bigint")))
 
-    return side(1), side(2)
+def parse_rule_labels(labelled: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """``labelled`` with antecedent and consequent, the two sides of its column label.
+
+    Many rules share a side, so each distinct one is parsed once and looked up by its text.  A caller that knows the
+    distinct sides gives them as ``texts`` (column text), which saves a pass over the labels.
+    """
+    arrow = F.instr("label", BETWEEN_SIDES.strip())
+    sides = {
+        "antecedent": F.when(arrow > 0, F.substring(F.col("label"), F.lit(1), arrow - 1)),
+        "consequent": F.when(arrow > 0, F.substring(F.col("label"), arrow + len(BETWEEN_SIDES.strip()), F.length("label"))),
+    }
+    if texts is None:
+        texts = labelled.select(F.explode(F.array(*sides.values())).alias("text")).distinct()
+    parsed = cut_lineage(texts.where(F.col("text").isNotNull()).select("text", parse_side(F.col("text")).alias("ids")))
+    out = labelled.select("*", *[text.alias(f"_{side}") for side, text in sides.items()])
+    for side in sides:
+        names = parsed.select(F.col("text").alias(f"_{side}"), F.col("ids").alias(side))
+        out = out.join(broadcast_if_small(names, side), f"_{side}", "left")
+    return out.drop(*[f"_{side}" for side in sides])

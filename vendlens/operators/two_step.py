@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendlens.operators.sequences import (
-    PATTERN_SCHEMA, broadcast_if_small, frequent_itemset_occurrences, itemset_dictionary, min_count, salted_join,
-    sequence_count)
 from vendlens.operators.ranking import number_rows
+from vendlens.operators.sequences import (
+    BETWEEN_SIDES, PATTERN_SCHEMA, broadcast_if_small, frequent_itemset_occurrences, itemset_dictionary, min_count,
+    salted_join, sequence_count, side_label)
 from vendlens.runtime import cut_lineage
 
 
@@ -26,7 +26,7 @@ from vendlens.runtime import cut_lineage
 class TwoStepPatterns:
     """Frequent item sets with their classes, the frequent pairs of classes, and who holds which class.
 
-    ``sets``: set_id, itemset, freq, first_class, last_class.
+    ``sets``: set_id, itemset, label, freq, first_class, last_class.
     ``pairs``: first_class, last_class, freq_ab, freq_a, freq_b.
     ``holders``: sequence_id, first_class; a sequence holds all sets of a class or none.
     """
@@ -70,7 +70,7 @@ def mine_two_steps(baskets: DataFrame, min_support: float, target_pairs: int = 1
         )
     )
     sets = cut_lineage(
-        ids.join(held.groupBy("set_id").agg(F.count(F.lit(1)).alias("freq")), "set_id")
+        ids.withColumn("label", side_label(F.col("itemset"))).join(held.groupBy("set_id").agg(F.count(F.lit(1)).alias("freq")), "set_id")
         .join(_classes(held, "first", "first_class"), "set_id").join(_classes(held, "last", "last_class"), "set_id")
     )
     firsts = held.join(
@@ -89,26 +89,28 @@ def mine_two_steps(baskets: DataFrame, min_support: float, target_pairs: int = 1
 
 def _with_antecedents(mined: TwoStepPatterns, sets: DataFrame) -> DataFrame:
     """Pairs of classes with each of ``sets`` that belongs to the first class."""
-    members = sets.select("first_class", F.col("set_id").alias("a_id"), F.col("itemset").alias("antecedent"))
+    members = sets.select("first_class", F.col("set_id").alias("a_id"), F.col("itemset").alias("antecedent"),
+                          F.col("label").alias("_a_label"))
     return mined.pairs.join(broadcast_if_small(members, "antecedent"), "first_class")
 
 
 def _with_consequents(mined: TwoStepPatterns, started: DataFrame) -> DataFrame:
     """Rules from antecedents and last classes; dealt by both first, as classes differ much in size."""
-    members = mined.sets.select("last_class", F.col("itemset").alias("consequent"))
+    members = mined.sets.select("last_class", F.col("itemset").alias("consequent"), F.col("label").alias("_c_label"))
     spread = started.repartition("a_id", "last_class")
     n = float(mined.n_sequences)
     confidence = F.col("freq_ab") / F.col("freq_a")
     return spread.join(broadcast_if_small(members, "consequent"), "last_class").select(
         "antecedent", "consequent", (F.col("freq_ab") / n).alias("support"), confidence.alias("confidence"),
         (confidence / (F.col("freq_b") / n)).alias("lift"), "freq_ab", "freq_a", "freq_b",
+        F.concat("_a_label", F.lit(BETWEEN_SIDES), "_c_label").alias("label"),
     )
 
 
 def two_step_rules(mined: TwoStepPatterns) -> DataFrame:
     """Rules A => B with the counts behind their measures.
 
-    Columns: antecedent, consequent, support, confidence, lift, freq_ab, freq_a, freq_b.
+    Columns: antecedent, consequent, support, confidence, lift, freq_ab, freq_a, freq_b, and label, such as <{1,6}> => <{9}>.
     """
     return _with_consequents(mined, _with_antecedents(mined, mined.sets))
 
