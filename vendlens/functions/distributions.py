@@ -77,30 +77,31 @@ def normal_density(z: Column | str) -> Column:
 
 # Gamma-family functions for x > 0.  Shift the argument up by SHIFT with the
 # recurrence, then use the asymptotic (Stirling) series, accurate to about
-# 1e-15 relative once the argument is at least 8.
+# 1e-15 relative once the argument is at least 8.  With NumPy's logarithm as
+# ``log`` they take arrays or numbers instead of columns.
 SHIFT = 8
 
 
-def lgamma(x: Column) -> Column:
+def lgamma(x, log=F.log):
     """ln Gamma(x) for x > 0."""
     z = x + float(SHIFT)
     z2 = z * z
     series = (
-        (z - 0.5) * F.log(z) - z + 0.5 * math.log(2.0 * math.pi)
+        (z - 0.5) * log(z) - z + 0.5 * math.log(2.0 * math.pi)
         + (1.0 / 12.0 - (1.0 / 360.0 - (1.0 / 1260.0 - (1.0 / 1680.0 - 1.0 / (1188.0 * z2)) / z2) / z2) / z2) / z
     )
     shift = None
     for k in range(SHIFT):
-        term = F.log(x + float(k))
+        term = log(x + float(k))
         shift = term if shift is None else shift + term
     return series - shift
 
 
-def digamma(x: Column) -> Column:
+def digamma(x, log=F.log):
     """psi(x) = d/dx ln Gamma(x) for x > 0."""
     z = x + float(SHIFT)
     w = 1.0 / (z * z)
-    series = F.log(z) - 0.5 / z - w * (
+    series = log(z) - 0.5 / z - w * (
         1.0 / 12.0 - w * (1.0 / 120.0 - w * (1.0 / 252.0 - w * (1.0 / 240.0 - w / 132.0)))
     )
     shift = None
@@ -110,7 +111,7 @@ def digamma(x: Column) -> Column:
     return series - shift
 
 
-def trigamma(x: Column) -> Column:
+def trigamma(x):
     """psi'(x) for x > 0."""
     z = x + float(SHIFT)
     w = 1.0 / (z * z)

@@ -238,36 +238,13 @@ def area_cases_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_area_buyers_from(lines: DataFrame, flavors: DataFrame, current_outlets: DataFrame,
-                            exact_below: int = 200, rsd: float = 0.02) -> DataFrame:
-    """Distinct buying stores per area and product from HyperLogLog sketches.
+def approx_area_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buying stores per area and product, within the few percent that very large line tables are allowed.
 
-    Sketches are merged map-side, so no per-store rows cross the network for
-    the count.  Groups whose estimate is under ``exact_below`` (comfortably
-    above 100 given the sketch error) are counted exactly instead.
+    There is no error in fact: lines are reduced to one row per store and product before they meet the store's area, and
+    counting those rows takes less than merging sketches of them would.
     """
-    current = sales.current_lines(lines)
-    in_period = current.where(
-        (F.col("sale_date") >= lit_date(FIRST_DAY)) & (F.col("sale_date") <= lit_date(LAST_DAY))
-        & F.col("store_id").isNotNull()
-    )
-    products = flavors.where(F.col("category").contains("CASE")).select("product_id")
-    zips = current_outlets.where(F.col("zip").isNotNull()).select("store_id", "zip")
-    rows = in_period.join(products, "product_id", "left_semi").join(zips, "store_id").select("zip", "product_id", "store_id")
-    approx = rows.groupBy("zip", "product_id").agg(F.approx_count_distinct("store_id", rsd).alias("_est"))
-    small = approx.where(F.col("_est") < exact_below).select("zip", "product_id")
-    exact = rows.join(small, ["zip", "product_id"], "left_semi").groupBy("zip", "product_id").agg(
-        F.count_distinct("store_id").alias("_exact")
-    )
-    return approx.join(exact, ["zip", "product_id"], "left").select(
-        "zip", "product_id", F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("stores_estimate")
-    )
-
-
-def approx_area_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct buying stores per area and product, exact for small groups."""
-    t = Tables(spark, source_dir)
-    return approx_area_buyers_from(t.flavor_lines, t.flavors, outlets.current_outlets_from(t.outlets))
+    return _groups(spark, source_dir).select("zip", "product_id", F.col("stores").cast("bigint").alias("stores_estimate"))
 
 
 def area_share_matrix_from(mix: DataFrame) -> DataFrame:
@@ -522,6 +499,7 @@ mix AS (
 AREA_PRODUCT_MIX_SQL = "WITH " + AREA_GROUPS_CTE + " SELECT zip, product_id, product_code, net, stores, share FROM mix"
 AREA_CASES_PER_STORE_SQL = "WITH " + AREA_GROUPS_CTE + """
 SELECT zip, product_id, product_code, net / stores AS cases_per_store FROM area_groups"""
+APPROX_AREA_BUYERS_SQL = "WITH " + AREA_GROUPS_CTE + " SELECT zip, product_id, stores AS stores_estimate FROM area_groups"
 AREA_SHARE_MATRIX_SQL = "WITH " + AREA_GROUPS_CTE + f"""
 SELECT zip, {", ".join(f"max(CASE WHEN product_code = '{c}' THEN share END) AS {share_column(c)}" for c in MODELLED_CODES)}
 FROM mix GROUP BY zip"""

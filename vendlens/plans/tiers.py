@@ -27,6 +27,9 @@ EXCLUDED_PRODUCTS = (10, 45, 46, 287, 7, 340)
 # Hand-picked tiers of products that sell at about the same level.
 TIERS = {"A": (14, 1), "B": (13, 138, 11), "C": (6, 339), "D": (139, 9, 12)}
 
+# Store-months that may be sent to all tasks (about 32 bytes each there).
+BROADCAST_STORE_MONTHS = 2_000_000
+
 # Neighbouring-tier comparisons: (comparison, product set, pooled products).
 COMPARISONS = (
     (1, (14, 11, 1, 13, 138), (1, 14)),
@@ -36,11 +39,19 @@ COMPARISONS = (
 
 
 def cohort_month_lines_from(cohort: DataFrame, case_lines: DataFrame, since: str = FIRST_MONTH) -> DataFrame:
-    """Each cohort store-month with its case lines; months without lines keep one null row."""
-    right = case_lines.where(F.col("month") >= F.lit(since).cast("date")).select(
+    """Each cohort store-month with its case lines; months without lines keep one null row.
+
+    Lines meet the cohort in an inner join, to which it is broadcast while its counted size allows, so that lines of a
+    store with many of them stay where they are.  Months without lines are added afterwards.
+    """
+    cohort = cut_lineage(cohort.select("store_id", "month"))
+    lines = case_lines.where(F.col("month") >= F.lit(since).cast("date")).select(
         "store_id", "month", "line_id", "product_id", "quantity"
     )
-    return cohort.select("store_id", "month").join(right, ["store_id", "month"], "left")
+    small = F.broadcast(cohort) if cohort.count() <= BROADCAST_STORE_MONTHS else cohort
+    matched = lines.join(small, ["store_id", "month"])
+    empty = cohort.join(matched.select("store_id", "month").distinct(), ["store_id", "month"], "left_anti")
+    return matched.unionByName(empty, allowMissingColumns=True)
 
 
 def monthly_product_cases_from(cohort: DataFrame, case_lines: DataFrame) -> DataFrame:
@@ -210,3 +221,41 @@ SELECT product_id, min(cases) AS min, quantile_cont(cases, 0.25) AS q1, quantile
        quantile_cont(cases, 0.75) AS q3, max(cases) AS max, avg(cases) AS mean, stddev_samp(cases) AS sd,
        count(cases) AS n, count(*) - count(cases) AS missing
 FROM monthly_cases GROUP BY product_id"""
+
+
+def _variance_sql(cells: str, test: str, group: str, columns: str) -> str:
+    """F of each ``test`` over the rows (``test``, ``group``, cases) that ``cells`` selects, from plain sums of squares."""
+    return f"""WITH {COHORT_MONTH_LINES_CTE},
+cells AS ({cells}),
+means AS (SELECT {test} AS test, {group} AS grp, count(*) AS n, avg(cases) AS mean FROM cells GROUP BY ALL),
+overall AS (SELECT {test} AS test, avg(cases) AS grand, count(*) AS n, count(DISTINCT {group}) AS groups FROM cells GROUP BY ALL),
+within AS (SELECT m.test, sum((c.cases - m.mean) ** 2) AS ss_within
+           FROM cells c JOIN means m ON c.{test} = m.test AND c.{group} = m.grp GROUP BY m.test),
+between_groups AS (SELECT m.test, sum(m.n * (m.mean - o.grand) ** 2) AS ss_between
+                   FROM means m JOIN overall o USING (test) GROUP BY m.test)
+SELECT {columns}, CASE WHEN groups > 1 AND n > groups AND ss_within > 0
+                       THEN (ss_between / (groups - 1)) / (ss_within / (n - groups)) END AS f
+FROM overall JOIN within USING (test) JOIN between_groups USING (test)"""
+
+
+_SUMS = "n, groups - 1 AS df_between, n - groups AS df_within, ss_between, ss_within"
+_MEAN = "(SELECT mean FROM means m WHERE m.test = overall.test AND m.grp = '{}')"
+
+TIER_ANOVA_OVERALL_SQL = _variance_sql("SELECT 0 AS one, * FROM monthly_cases", "one", "product_id", "groups, " + _SUMS)
+
+WITHIN_TIER_ANOVA_SQL = _variance_sql(
+    "SELECT tier, product_id, cases FROM monthly_cases JOIN (VALUES "
+    + ", ".join(f"('{tier}', {p})" for tier, members in TIERS.items() for p in members)
+    + ") t(tier, product_id) USING (product_id)", "tier", "product_id", "test AS tier, groups, " + _SUMS)
+
+BETWEEN_TIER_ANOVA_SQL = _variance_sql(
+    "SELECT comparison, side, cases FROM monthly_cases JOIN (VALUES "
+    + ", ".join(f"({c}, {p}, '{'pooled' if p in pooled else 'rest'}')" for c, members, pooled in COMPARISONS for p in members)
+    + ") t(comparison, product_id, side) USING (product_id)", "comparison", "side",
+    f"test AS comparison, {_SUMS}, {_MEAN.format('pooled')} AS mean_pooled, {_MEAN.format('rest')} AS mean_rest")
+
+ONE_VS_REST_ANOVA_SQL = _variance_sql(
+    "SELECT p.product_id, CASE WHEN m.product_id = p.product_id THEN 'this' ELSE 'rest' END AS side, cases "
+    "FROM monthly_cases m CROSS JOIN (SELECT DISTINCT product_id FROM monthly_cases) p", "product_id", "side",
+    "test AS product_id, (SELECT m.n FROM means m WHERE m.test = overall.test AND m.grp = 'this') AS n_this, "
+    f"{_MEAN.format('this')} AS mean_this, {_MEAN.format('rest')} AS mean_rest")
