@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 
-from vendlens.llm.warc import read_archives, read_records, write_archives
+from tests.conftest import data_dir
+from vendlens.llm import warc
+from vendlens.llm.warc import archived_pages, read_archives, read_records, write_archives
 
 
 def test_round_trip_with_revisits(spark, scratch_dir):
@@ -47,6 +49,31 @@ def test_compressed_pages_in_plain_records(spark, scratch_dir):
     assert [(r.type, bytes(r.content)) for r in read_archives(spark, scratch_dir).collect()] == [("response", page)]
 
 
+def test_archived_pages_return_a_row_for_each_page(spark):
+    source = data_dir("odd")
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{source}/pages.parquet").collect()}
+    first = {}
+    for page in sorted(pages):
+        if len(pages[page]) >= 100:
+            first.setdefault(pages[page], page)
+    got = {r.page_id: tuple(r)[1:] for r in archived_pages(spark, source).collect()}
+    assert got == {i: (len(p), hashlib.sha256(p).hexdigest(), *(
+        ("revisit", first[p]) if first.get(p, i) != i else ("response", None))) for i, p in pages.items()}
+
+
+def test_many_revisits_give_the_same_archives(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "BROADCAST_REVISITS", 0)
+    test_round_trip_with_revisits(spark, scratch_dir)
+
+
+def test_damaged_numbers_in_headers_are_damaged_records(spark, scratch_dir):
+    revisit = "WARC/1.1\r\nWARC-Type: revisit\r\nPayload-Length: {}\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    with open(f"{scratch_dir}/made-up.warc", "w", newline="") as file:
+        file.write("".join(revisit.format(n) for n in ("12", "12x4", "-1", "9" * 40, "²")))
+    got = [(r.type, r.payload_bytes) for r in read_archives(spark, scratch_dir).collect()]
+    assert got == [("revisit", 12), *[("damaged", 0)] * 4]
+
+
 def test_reader_goes_on_after_damage():
     good = [record(i) for i in range(4)]
     assert kept(b"".join(good)) == ([b"body 0", b"body 1", b"body 2", b"body 3"], b"")

@@ -31,6 +31,8 @@ HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]+:[^\r\n]*\r\n)+)\r\n")
 
 #: Payloads below this size are stored each time; a revisit record would hardly be smaller.
 REVISIT_BYTES = 100
+#: Revisits (about 150 bytes each) that are sent to all tasks at most.
+BROADCAST_REVISITS = 300_000
 #: Records in one archive at most; a reader holds one archive in memory.
 ARCHIVE_RECORDS = 2_000
 
@@ -40,13 +42,16 @@ def first_copies(pages: DataFrame) -> DataFrame:
 
     ``refers_to`` is null for that id itself and for payloads below REVISIT_BYTES.
     Only ids and digests are compared, so that a page that a third of the corpus
-    copies doesn't bring its payloads together.
+    copies doesn't bring its payloads together.  Payloads move only where there are
+    more revisits than BROADCAST_REVISITS.
     """
     sized = pages.withColumns({"size": F.octet_length("payload").cast("long"), "digest": F.sha2("payload", 256)})
     slim = cut_lineage(sized.where(F.col("size") >= REVISIT_BYTES).select("id", "digest").distinct())
     first = cut_lineage(slim.groupBy("digest").agg(F.min("id").alias("refers_to"), F.max("id").alias("last"))
                         .where("refers_to < last").select("digest", "refers_to"))
     revisits = cut_lineage(slim.join(first, "digest").where("id <> refers_to"))
+    if revisits.count() <= BROADCAST_REVISITS:
+        revisits = F.broadcast(revisits)
     return sized.join(revisits, ["id", "digest"], "left")
 
 
@@ -135,7 +140,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Returns file, start and stop (bytes), type, id, refers_to, payload_bytes,
     payload_digest and content.  A record whose content doesn't have the SHA-256
-    digest it names, and every gap, has the type ``damaged``.  Other digests, and
+    digest it names, a revisit whose payload length is no number, and every gap have
+    the type ``damaged``.  Other digests, and
     those of HTTP messages, which leave out the HTTP header, aren't compared.
     """
     names = ["file", "start", "stop", "type", "id", "refers_to", "payload_bytes", "payload_digest", "content"]
@@ -156,7 +162,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     digest = named.removeprefix("sha256:") or None
                     http = fields.get("content-type", "").lower().startswith("application/http")
                     if kind == "revisit":
-                        size = int(fields.get("payload-length", 0))
+                        length = fields.get("payload-length", "0")
+                        whole = length.isascii() and length.isdigit() and len(length) < 19
+                        kind, size = (kind, int(length)) if whole else ("damaged", size)
                     elif named.startswith("sha256:") and not http and hashlib.sha256(content).hexdigest() != digest:
                         kind = "damaged"
                     rows.append((file.as_py(), start, stop, kind, page(fields.get("warc-record-id")),
