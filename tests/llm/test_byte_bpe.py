@@ -1,13 +1,15 @@
 """Encoding against the tiktoken library, round trips and section counts."""
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 import tiktoken
 
+from tests.conftest import data_dir
 from vendlens.llm.byte_bpe import (
-    ASCII_PATTERN, PATTERN, SPLIT, Transducer, decode, decode_ids, default_ranks, encode_texts, parse_ranks, token_table)
+    LATIN_PATTERN, PATTERN, SPLIT, Transducer, decode, decode_ids, default_ranks, encode_texts, encoded_documents, parse_ranks, token_table)
 from vendlens.llm.token_counts import count_by_section
 
 
@@ -41,10 +43,10 @@ def test_cut_characters_decode_to_replacements(ranks):
     assert decode(single, token_table(ranks)) == "�a"
 
 
-def test_ascii_texts_split_as_all_others_do():
-    characters = list(map(chr, range(128)))
-    for text in (a + b + c for a in characters for b in characters for c in " a1'\n\x1c."):
-        assert ASCII_PATTERN.findall(text) == PATTERN.findall(text)
+def test_latin_texts_split_as_all_others_do():
+    characters = list(map(chr, range(256)))
+    for text in (a + b + c for a in characters for b in characters for c in " a1'\n\x1c.\xa0é"):
+        assert LATIN_PATTERN.findall(text) == PATTERN.findall(text)
 
 
 def test_operators_keep_rows_and_columns(spark, library):
@@ -69,3 +71,13 @@ def test_tokens_belong_to_the_section_of_their_first_byte(spark, library):
             at += len(library.decode_single_token_bytes(token))
         ends = np.cumsum([0, *(len(s.encode()) for s in sections)])
         assert got.counts == [sum(a <= s < b for s in starts) for a, b in zip(ends, ends[1:])]
+
+
+def test_encoded_documents_equal_the_library(spark, library):
+    source = data_dir("odd")
+    docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").collect()
+    got = {r.doc_id: tuple(r)[1:] for r in encoded_documents(spark, source).collect()}
+    for doc_id, text in docs:
+        ids = library.encode_ordinary(text or "")
+        digests = (hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), text or ""))
+        assert got[doc_id] == (len(ids), *digests)

@@ -156,6 +156,14 @@ class Transducer:
             self.states.append(after)
         return self.numbers[after], tuple(final)
 
+    def finish(self, state: int, byte: int) -> tuple:
+        """The tokens still waiting in a state when ``byte`` is the last one; no state after it is built."""
+        for node, waiting, last in self.states[state]:
+            token = self.ends[self.nodes[node].get(byte, 0)]
+            if token is not None and self.follows(last, token):
+                return (*waiting, token)
+        return ()
+
     def encode_piece(self, piece: str) -> list[int]:
         data = piece.encode()
         if data in self.ranks:
@@ -163,25 +171,43 @@ class Transducer:
         if len(self.steps) >= TRANSITIONS:
             self.forget()
         steps, state, out = self.steps, 0, []
-        for byte in data:
+        for byte in data[:-1]:
             key = state << 8 | byte
             if key not in steps:
                 steps[key] = self.step(state, byte)
             state, final = steps[key]
             if final:
                 out += final
-        return out + list(self.states[state][-1][1])
+        return out + list(self.finish(state, data[-1])) if data else out
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        split = ASCII_PATTERN if text.isascii() else PATTERN
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, split.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, split_text(text))), np.int32)
 
 
 PATTERN = regex.compile(SPLIT)
-#: The same for texts of ASCII characters only, where it is twice as fast.
-ASCII_PATTERN = re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", r"[^\t-\r A-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]")
-                           .replace(r"\p{N}", "[0-9]").replace(r"\S", r"[^\t-\r ]").replace(r"\s", r"[\t-\r ]"))
+
+
+def latin_pattern() -> re.Pattern:
+    """The same split for texts of the first 256 characters, with their classes written out; it is twice as fast."""
+    first = list(map(chr, range(256)))
+    spaces, letters, numbers = ("".join(re.escape(c) for c in first if regex.match(kind, c)) for kind in (r"\s", r"\p{L}", r"\p{N}"))
+    return re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", f"[^{spaces}{letters}{numbers}]").replace(r"\p{L}", f"[{letters}]")
+                      .replace(r"\p{N}", f"[{numbers}]").replace(r"\S", f"[^{spaces}]").replace(r"\s", f"[{spaces}]"))
+
+
+LATIN_PATTERN = latin_pattern()
+
+
+def split_text(text: str) -> list[str]:
+    """The pieces of a text that are encoded on their own."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return PATTERN.findall(text)
+    return LATIN_PATTERN.findall(text)
+
+
 _loaded: dict[str, Transducer] = {}
 _vocabularies: dict[str, np.ndarray] = {}
 
@@ -244,21 +270,31 @@ def extended(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*(f for f in df.schema if f.name != name), T.StructField(name, kind)])
 
 
-def encode_texts(df: DataFrame, ranks_path: str, *, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(df: DataFrame, ranks_path: str, *, text_col: str = "text", ids_col: str = "ids",
+                 decoded_col: str | None = None) -> DataFrame:
     """``df`` with the token ids of each whole text; null and empty texts have none.
 
     Rows are independent: order, repeats and other columns stay as they are.
+    With ``decoded_col``, the ids are decoded again into that column, by the
+    worker that has them, which saves a second worker per task.
     """
     name = share_ranks(df.sparkSession, ranks_path)
+    schema = extended(df, ids_col, T.ArrayType(T.IntegerType()))
+    if decoded_col:
+        schema = T.StructType([f for f in schema if f.name != decoded_col]).add(decoded_col, T.StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = transducer(name)
         for batch in batches:
             for part in small_batches(batch, text_col):
                 ids = [coder.encode(text or "") for text in part.column(text_col).to_pylist()]
-                yield with_column(part, ids_col, list_column(ids, pa.int32()))
+                part = with_column(part, ids_col, list_column(ids, pa.int32()))
+                if decoded_col:
+                    texts = pa.array([decode(x, vocabulary(name)) for x in ids], pa.string())
+                    part = with_column(part, decoded_col, texts)
+                yield part
 
-    return df.mapInArrow(run, extended(df, ids_col, T.ArrayType(T.IntegerType())))
+    return df.mapInArrow(run, schema)
 
 
 def small_batches(batch: pa.RecordBatch, text_col: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -291,8 +327,7 @@ def default_ranks() -> str:
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded text."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = encode_texts(docs, default_ranks()).select("doc_id", "ids")
-    return decode_ids(coded, default_ranks()).select(
+    return encode_texts(docs, default_ranks(), decoded_col="text").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("text"), 256).alias("decoded_sha256"))
