@@ -2,7 +2,9 @@
 
 import random
 
-from vendlens.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from tests.conftest import data_dir
+from vendlens.llm import jaccard_join
+from vendlens.llm.jaccard_join import document_classes, drop_near_duplicates, near_duplicates, shingle_hashes
 
 
 def shingles(text):
@@ -51,3 +53,26 @@ def test_one_of_each_class_stays(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in drop_near_duplicates(df).collect()) == [1, 1, 2, 4]
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_links(spark):
+    """An id with two texts doesn't join the classes of both."""
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, one), (2, one + " end"), (5, two), (5, one), (7, two + " end"), (None, "x y z"), (None, "x y z"), (8, "x y z")]
+    got = sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(0, 8), (0, 8), (1, 1), (2, 1), (5, 1), (5, 5), (7, 5), (8, 8)]
+
+
+def test_parts_of_a_long_text_have_the_shingles_of_the_whole(monkeypatch):
+    text = " ".join(f"w{i % 700}" for i in range(3000))
+    whole = shingle_hashes(text)
+    monkeypatch.setattr(jaccard_join, "PART_WORDS", 7)
+    assert shingle_hashes(text).tolist() == whole.tolist()
+
+
+def test_documents_of_the_tables_match_comparison_of_all_pairs(spark):
+    source = data_dir("odd")
+    docs = [tuple(r) for r in spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").distinct().collect()]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in document_classes(spark, source).collect()}
+    assert got == expected(docs)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from vendlens.llm.byte_bpe import small_batches
 from vendlens.llm.components import connected_components
-from vendlens.llm.words import packed, read_table, unpacked
+from vendlens.llm.words import packed, read_table, stored, unpacked
 from vendlens.runtime import cut_lineage
 
 #: Documents of a block that are searched in one task; larger blocks are searched part against part.
@@ -36,6 +36,9 @@ PART = 4_000
 #: Bits of a hash that are kept once a text's shingles are counted: enough to compare sets, fewer to move.
 KEPT_BITS = 44
 
+#: Words of a text that are hashed at once.
+PART_WORDS = 100_000
+
 BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256).astype(np.uint64)
 FACTOR = np.uint64(6364136223846793005)
 
@@ -68,6 +71,13 @@ def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
     if not words:
         return np.empty(0, np.int64)
     size = min(size, len(words))
+    # Very long texts are hashed in parts, which keeps the tables of powers short.
+    parts = [_window_hashes(words[i:i + PART_WORDS + size - 1], size) for i in range(0, len(words) - size + 1, PART_WORDS)]
+    return np.unique(np.concatenate(parts))
+
+
+def _window_hashes(words: list[bytes], size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words, wherever it stands."""
     letters = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     power = powers(len(letters))
     # Running polynomial sums: the difference over a shingle, brought to one common power, is its hash.
@@ -76,7 +86,7 @@ def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
     before = np.concatenate((np.zeros(1, np.uint64), sums[:-1]))
     starts = np.concatenate((np.zeros(1, np.int64), ends[:-1] + 1))
     count = len(words) - size + 1
-    return np.unique(_mixed((sums[size - 1:] - before[:count]) * _inverse_powers(starts[:count])).view(np.int64))
+    return _mixed((sums[size - 1:] - before[:count]) * _inverse_powers(starts[:count])).view(np.int64)
 
 
 def _inverse_powers(exponents: np.ndarray) -> np.ndarray:
@@ -109,13 +119,16 @@ def signatures(docs: DataFrame, size: int, percent: int, extra: int = 10) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_hashes(t, size) for part in small_batches(batch, "text")
-                    for t in part.column("text").to_pylist()]
-            digests = np.array([_digest(s) for s in sets])
-            heads = [_narrow(s)[:len(s) - _at_least(len(s), percent) + max(1, len(s) * extra // 100)] for s in sets]
-            first = np.zeros(len(sets), bool)
+            sizes, digests, heads = [], [], []
+            for part in small_batches(batch, "text"):
+                for text in part.column("text").to_pylist():
+                    s = shingle_hashes(text, size)
+                    sizes.append(len(s))
+                    digests.append(_digest(s))
+                    heads.append(_narrow(s)[:len(s) - _at_least(len(s), percent) + max(1, len(s) * extra // 100)].copy())
+            first = np.zeros(len(heads), bool)
             first[np.unique(digests, return_index=True)[1]] = True
-            owners = np.repeat(np.arange(len(sets)), [len(h) if f else 0 for h, f in zip(heads, first)])
+            owners = np.repeat(np.arange(len(heads)), [len(h) if f else 0 for h, f in zip(heads, first)])
             merged = np.concatenate([np.empty(0, np.int64), *(h for h, f in zip(heads, first) if f)])
             values, where, counts = np.unique(merged, return_index=True, return_counts=True)
             common = values[counts > 1]
@@ -125,10 +138,10 @@ def signatures(docs: DataFrame, size: int, percent: int, extra: int = 10) -> Dat
                 told.setdefault(teller, []).append(value)
             is_common = [np.isin(h, common, assume_unique=True) for h in heads]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc"), pa.array(digests), pa.array([len(s) for s in sets], pa.int64()),
+                batch.column("doc"), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array([int(c.sum()) for c in is_common], pa.int64()),
                 pa.array([h[~c] for h, c in zip(heads, is_common)], pa.list_(pa.int64())),
-                pa.array([told.get(i, []) for i in range(len(sets))], pa.list_(pa.int64()))], names)
+                pa.array([told.get(i, []) for i in range(len(heads))], pa.list_(pa.int64()))], names)
 
     longs = "cast(array() as array<bigint>)"
     schema = docs.selectExpr("doc", "0L digest", "0L n_shingles", "0L known", f"{longs} open", f"{longs} shared").schema
@@ -165,27 +178,30 @@ def _candidates(signed: DataFrame, percent: int, extra: int = 10) -> DataFrame:
 
 
 def _set_table(docs: DataFrame, size: int) -> DataFrame:
-    """digest, n and hashes of each text of ``docs`` (digest, text)."""
+    """digest, n and hashes of each text of ``docs`` (digest, text) that has this digest; rows that share an id may not."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch, "text"):
+                digests = part.column("digest").to_numpy()
                 sets = [shingle_hashes(t, size) for t in part.column("text").to_pylist()]
+                own = np.array([_digest(s) == digest for s, digest in zip(sets, digests)], bool)
+                sets = [s for s, is_own in zip(sets, own) if is_own]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("digest"), pa.array([len(s) for s in sets], pa.int64()),
+                    [pa.array(digests[own]), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_narrow(s) for s in sets], pa.list_(pa.int64()))], ["digest", "n", "hashes"])
 
     return docs.select("digest", "text").mapInArrow(run, "digest long, n long, hashes array<bigint>")
 
 
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets that share an entry in each other's rarest shingles: block, digest, n, lists.
+def _blocks(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Index entries of the sets (digest, n, lists), and the blocks of those that share rare ones (digest, block).
 
     ``lists`` holds the shingles that other sets have too, the one with the
     shortest inverted list first.  A set that repeated rows bring twice counts once.
     """
     entries = sets.select("digest", "n", F.explode("hashes").alias("hash"))
     lengths = cut_lineage(entries.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1"))
-    listed = cut_lineage(
+    listed = stored(
         entries.join(lengths, "hash").groupBy("digest", "n")
         .agg(F.array_sort(F.collect_set(F.struct("length", "hash"))).getField("hash").alias("lists")))
     # One of the n - overlap + 1 rarest shingles is shared; those that only this set has come first.
@@ -195,8 +211,8 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     lowest = cut_lineage(heads.groupBy("hash").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
                          .where("low < high").select("hash", "low"))
     stars = heads.join(lowest, "hash").select(F.col("low").alias("a"), F.col("digest").alias("b")).distinct()
-    members = cut_lineage(connected_components(stars))
-    return listed.join(members.select(F.col("node").alias("digest"), F.col("component").alias("block")), "digest")
+    members = connected_components(stars)
+    return listed, cut_lineage(members.select(F.col("node").alias("digest"), F.col("component").alias("block")))
 
 
 def search(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
@@ -240,10 +256,12 @@ def search(frame: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return [(digests[i], digests[root(i)]) for i in range(len(frame)) if root(i) != i]
 
 
-def _links(blocks: DataFrame, percent: int) -> DataFrame:
-    sizes = cut_lineage(blocks.groupBy("block").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")))
+def _links(listed: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of each block; only here do the entries meet their blocks, so they are stored once."""
+    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    members = cut_lineage(blocks.join(sizes, "block"))
     placed = (
-        blocks.join(sizes, "block").withColumn("part", F.pmod("digest", "parts").cast("int"))
+        listed.join(members, "digest").withColumn("part", F.pmod("digest", "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "parts"))
     return placed.groupBy("block", "low", "high").applyInPandas(
@@ -258,15 +276,16 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     is ``percent`` or more; a component is named by its smallest id.  Texts without
     words, null ones included, link with nothing.  Equal texts are in one
     component, exact repeats of a row too; null ids are never a component's name
-    while another id is there.
+    while another id is there.  A text that stands only under null ids links with
+    equal texts alone.  Rows that share an id are told apart by their texts.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    signed = cut_lineage(signatures(texts, size, percent))
+    signed = stored(signatures(texts, size, percent))
     candidates = cut_lineage(_candidates(signed, percent))
     if candidates.count() <= 1_000_000:  # 16 bytes each
         candidates = F.broadcast(candidates)
-    sets = cut_lineage(_set_table(texts.join(candidates, "doc"), size))
-    links = cut_lineage(_links(cut_lineage(_blocks(sets, percent)), percent))
+    sets = stored(_set_table(texts.join(candidates, "doc"), size))
+    links = cut_lineage(_links(*_blocks(sets, percent), percent))
     groups = connected_components(links).select(F.col("node").alias("digest"), F.col("component").alias("group"))
     # A class of equal sets is named first, so that very large ones meet as one row each.
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))

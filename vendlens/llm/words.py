@@ -3,16 +3,31 @@
 from __future__ import annotations
 
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendlens.runtime import checkpoint_dir
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a source folder."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Lists of whole numbers take about half the space here that they take in a
+    checkpoint, less still when they ascend.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/lists-{uuid.uuid4().hex}"
+    packing = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "zstd"}
+    df.write.options(**packing).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is.
 
