@@ -139,13 +139,19 @@ def piece_model(name: str) -> PieceModel:
     return _loaded[name]
 
 
-def encode_texts(df: DataFrame, model_path: str, *, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(df: DataFrame, model_path: str, *, text_col: str = "text", ids_col: str = "ids",
+                 decoded_col: str | None = None) -> DataFrame:
     """``df`` with the ids of each whole text, closed by the end id; null and empty texts have that alone.
 
     Rows are independent: order, repeats and other columns stay as they are,
-    but for a column of the name ``ids_col``, which is replaced.
+    but for a column of the name ``ids_col``, which is replaced.  With
+    ``decoded_col``, the ids are decoded again into that column, by the worker that
+    has them, which saves a second worker per task.
     """
     df.sparkSession.sparkContext.addFile(model_path)
+    schema = extended(df, ids_col, T.ArrayType(T.IntegerType()))
+    if decoded_col:
+        schema = T.StructType([f for f in schema if f.name != decoded_col]).add(decoded_col, T.StringType())
     name = os.path.basename(model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,9 +159,12 @@ def encode_texts(df: DataFrame, model_path: str, *, text_col: str = "text", ids_
         for batch in batches:
             for part in small_batches(batch, text_col):
                 ids = [model.encode(text or "") for text in part.column(text_col).to_pylist()]
-                yield with_column(part, ids_col, list_column(ids, pa.int32()))
+                part = with_column(part, ids_col, list_column(ids, pa.int32()))
+                if decoded_col:
+                    part = with_column(part, decoded_col, pa.array([model.decode(x) for x in ids], pa.string()))
+                yield part
 
-    return df.mapInArrow(run, extended(df, ids_col, T.ArrayType(T.IntegerType())))
+    return df.mapInArrow(run, schema)
 
 
 def decode_ids(df: DataFrame, model_path: str, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -176,8 +185,7 @@ def decode_ids(df: DataFrame, model_path: str, *, ids_col: str = "ids", text_col
 def piece_encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document encoded and decoded again: number of ids and digests of the ids and of the decoded text."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = encode_texts(docs, default_model()).select("doc_id", "ids")
-    return decode_ids(coded, default_model()).select(
+    return encode_texts(docs, default_model(), decoded_col="text").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("text"), 256).alias("decoded_sha256"))
