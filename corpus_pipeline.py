@@ -25,8 +25,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without passages that repeat earlier ones; those with nothing left but copies go."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
-    emptied = (F.col("n_deleted") > 0) & (F.trim("text") == "")
+    count = "lines deleted here"  # no column of docs
+    cleaned = line_dedup.drop_repeated_lines(docs, count_col=count)
+    emptied = (F.col(count) > 0) & (F.trim("text") == "")
     return cleaned.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.char_length("text").cast("long")
                                                                         ).select(*docs.columns)
 

@@ -57,3 +57,11 @@ def test_quality_of_odd_rows(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 5000)], "id int, text string")
     scores = [r.score for r in quality.score_texts(rows, model).collect()]
     assert scores[0] == scores[1] and all(0 <= s <= 1 for s in scores)
+
+
+def test_columns_of_the_new_names_are_replaced(spark):
+    rows = spark.createDataFrame([(1, "the cat", "old", "old")], "id int, text string, lang_pred string, score string")
+    model = language_id.fit(spark.createDataFrame([(1, "the cat", "en")], "doc_id long, text string, lang string"))
+    assert language_id.identify(rows, model).select("lang_pred").first()[0] == "en"
+    scored = quality.score_texts(rows, quality.PassageClassifier.start())
+    assert scored.columns == ["id", "lang_pred", "score"] and 0 <= scored.first().score <= 1

@@ -111,10 +111,11 @@ def fit(texts: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lab
 def identify(df: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
     """``df.select(id columns, text)`` with ``lang_pred`` and ``score`` in place of the text.
 
-    A null text, or one without a letter, is ``und`` with score 0.
+    A null text, or one without a letter, is ``und`` with score 0.  Columns of the
+    new names are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
-    kept = [c for c in df.columns if c != text_col]
+    kept = [c for c in df.columns if c not in (text_col, "lang_pred", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -87,8 +87,8 @@ def repeated_runs(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
-                        ) -> DataFrame:
-    """``docs`` with later copies of repeated passages deleted from the text, plus ``n_deleted`` lines.
+                        count_col: str = "n_deleted") -> DataFrame:
+    """``docs`` with later copies of repeated passages deleted from the text, and the number of lines in ``count_col``.
 
     A passage is a run of whole lines (compared without blanks at their ends)
     with ``min_words`` words or more that occurs earlier in the corpus or in the
@@ -105,7 +105,7 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i))
     return unpacked(joined, **{
         text_col: F.when(F.col("gone").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n")),
-        "n_deleted": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")})
+        count_col: F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")})
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendlens.llm.byte_bpe import small_batches
-from vendlens.llm.words import packed, read_table, unpacked
+from vendlens.llm.words import read_table
 
 #: Labelled texts of either label that the classifier is fitted on at most, in the order of a hash of the id.
 TRAINING_TEXTS = 2_000
@@ -136,8 +137,11 @@ def fit(texts: DataFrame, *, text_col: str = "text", label_col: str = "quality",
 
 
 def score_texts(df: DataFrame, model: PassageClassifier, *, text_col: str = "text") -> DataFrame:
-    """``df`` with the text replaced by its ``score``; null and empty texts get the score of an empty passage."""
-    kept = [c for c in df.columns if c != text_col]
+    """``df`` with the text replaced by its ``score``; null and empty texts get the score of an empty passage.
+
+    A column ``score`` of ``df`` is replaced too.
+    """
+    kept = [c for c in df.columns if c not in (text_col, "score")]
     shared = df.sparkSession.sparkContext.broadcast(model)  # a few thousand weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +178,14 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """``docs`` without the texts that score below ``least``; other rows are unchanged."""
-    model = fit_on_labels(docs, labels)
-    scored = score_texts(packed(docs, F.col("text").alias("scored_text")), model, text_col="scored_text")
-    return unpacked(scored.where(F.col("score") >= least))
+    """``docs`` without the texts that score below ``least``; other rows are unchanged.
+
+    Only texts go to the Python workers, and only scores come back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_on_labels(docs, labels))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(text) for text in texts], dtype=float)
+
+    return docs.where(score("text") >= least)
