@@ -33,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Transitions and pieces that a worker holds before it starts afresh; what it forgets is worked out again.
 #: A transition takes about five times the memory of a piece.
 TRANSITIONS = 200_000
-PIECES = 400_000
+PIECES = 200_000
 #: Characters of the longest piece that is held.
 PIECE_LENGTH = 64
 
