@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document."""
-    coded = byte_bpe.encode_texts(docs.select("doc_id", "text"), byte_bpe.default_ranks())
+    coded = byte_bpe.encode_texts(docs.select("doc_id", "text"), byte_bpe.default_ranks(), release=True)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 

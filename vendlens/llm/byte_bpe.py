@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -182,7 +183,8 @@ class Transducer:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, split_text(text))), np.int32)
+        parts = (b"".join(map(self.pieces.__getitem__, split_text(part))) for part in sections(text))
+        return np.frombuffer(b"".join(parts), np.int32)
 
 
 PATTERN = regex.compile(SPLIT)
@@ -197,6 +199,19 @@ def latin_pattern() -> re.Pattern:
 
 
 LATIN_PATTERN = latin_pattern()
+BEFORE_SPACE = regex.compile(r"\S(?=\s)")
+
+
+def sections(text: str, size: int = 1 << 18) -> Iterator[str]:
+    """A text in sections of at least ``size`` characters, so that the pieces of a long one are never held at once.
+
+    A section ends between a character and white space, where a piece always ends.
+    """
+    start = 0
+    while len(text) - start > size and (border := BEFORE_SPACE.search(text, start + size)):
+        yield text[start:border.end()]
+        start = border.end()
+    yield text[start:]
 
 
 def split_text(text: str) -> list[str]:
@@ -271,12 +286,14 @@ def extended(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
 
 
 def encode_texts(df: DataFrame, ranks_path: str, *, text_col: str = "text", ids_col: str = "ids",
-                 decoded_col: str | None = None) -> DataFrame:
+                 decoded_col: str | None = None, release: bool = False) -> DataFrame:
     """``df`` with the token ids of each whole text; null and empty texts have none.
 
     Rows are independent: order, repeats and other columns stay as they are.
     With ``decoded_col``, the ids are decoded again into that column, by the
-    worker that has them, which saves a second worker per task.
+    worker that has them, which saves a second worker per task.  Workers keep
+    the encoder's tables for their next task, or ``release`` them as a task ends,
+    for jobs that go on with other work in the same session.
     """
     name = share_ranks(df.sparkSession, ranks_path)
     schema = extended(df, ids_col, T.ArrayType(T.IntegerType()))
@@ -293,6 +310,10 @@ def encode_texts(df: DataFrame, ranks_path: str, *, text_col: str = "text", ids_
                     texts = pa.array([decode(x, vocabulary(name)) for x in ids], pa.string())
                     part = with_column(part, decoded_col, texts)
                 yield part
+        if release:
+            _loaded.pop(name, None)
+            del coder
+            gc.collect()  # the tables refer to each other
 
     return df.mapInArrow(run, schema)
 
