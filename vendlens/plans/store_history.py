@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendlens.functions.dates import months_since
+from vendlens.operators.panel import two_way_effect
 from vendlens.plans import cohorts, sales
 from vendlens.sources.store_months import clean_panel_from
 from vendlens.sources.tables import Tables
@@ -44,31 +45,41 @@ def _varies(value: Column, store: Window) -> Column:
     return F.min(value).over(store) < F.max(value).over(store)
 
 
-def store_assortment_trend_from(case_lines: DataFrame, panel: DataFrame) -> DataFrame:
-    """One row per store and reported month since the account's start: products bought, volume, and the store's regressions.
+def monthly_assortment(case_lines: DataFrame, panel: DataFrame) -> DataFrame:
+    """Reported months since each account's start with the number of products bought, and whether the store is ``stable``.
 
-    The regressions are aggregates over the store's rows, which lie together after one shuffle.  A slope is null when its
-    predictor doesn't vary, the correlation when either side doesn't.
+    A stable store has reported every month in the bundle program with the same number of machines.
     """
     bought = case_lines.where(F.col("store_id").isNotNull()).groupBy("store_id", "month").agg(
         F.count_distinct(F.trim("product_name")).alias("products"))
     rows = panel.where(F.col("month") >= F.col("start_date")).join(bought, ["store_id", "month"], "left").withColumn(
         "products", F.coalesce("products", F.lit(0)))
     store = Window.partitionBy("store_id")
+    constant = F.min("machines").over(store) == F.max("machines").over(store)
+    steady = F.coalesce(F.col("has_data_ok") & F.col("bundle") & (F.col("machines") > 0), F.lit(False))
+    return rows.withColumn("stable", F.bool_and(steady).over(store) & F.coalesce(constant, F.lit(False)))
+
+
+def store_assortment_trend_from(case_lines: DataFrame, panel: DataFrame) -> DataFrame:
+    """One row per store and reported month since the account's start: products bought, volume, and the store's regressions.
+
+    The regressions are aggregates over the store's rows, which lie together after one shuffle.  A slope is null when its
+    predictor doesn't vary, the correlation when either side doesn't.
+    """
+    rows = monthly_assortment(case_lines, panel)
+    store = Window.partitionBy("store_id")
     at = months_since("month", "2000-01-01").cast("double")
     usable = F.col("has_data_ok") & F.col("cpm").isNotNull()
     products, volume = F.when(usable, F.col("products").cast("double")), F.when(usable, F.col("cpm"))
     # corr() itself fails on a store with a single usable month.
     joint = F.covar_pop(products, volume).over(store)
     spread = F.stddev_pop(products).over(store) * F.stddev_pop(volume).over(store)
-    constant = F.min("machines").over(store) == F.max("machines").over(store)
-    steady = F.coalesce(F.col("has_data_ok") & F.col("bundle") & (F.col("machines") > 0), F.lit(False))
     return rows.select(
         "store_id", "month", "products", F.col("cpm").alias("volume"),
         F.when(_varies(at, store), F.regr_slope(F.col("products").cast("double"), at).over(store)).alias("products_trend"),
         F.when(_varies(products, store), F.regr_slope(volume, products).over(store)).alias("volume_per_product"),
         F.when(_varies(products, store) & _varies(volume, store), F.try_divide(joint, spread)).alias("correlation"),
-        (F.bool_and(steady).over(store) & F.coalesce(constant, F.lit(False))).alias("stable"))
+        "stable")
 
 
 def store_assortment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,6 +87,18 @@ def store_assortment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_assortment_trend_from(sales.case_sales(spark, source_dir), clean_panel_from(Tables(spark, source_dir).outlet_months))
 
 
+def assortment_effect_from(case_lines: DataFrame, panel: DataFrame) -> DataFrame:
+    """Volume per product bought, within stable stores of one and of two machines, with an effect of every month."""
+    rows = monthly_assortment(case_lines, panel).where(
+        F.col("stable") & F.col("cpm").isNotNull() & F.col("machines").isin(1, 2))
+    return two_way_effect(rows, "cpm", "products", unit="store_id", period="month", by="machines").withColumnRenamed("units", "stores")
+
+
+def assortment_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Does a store sell more in months when it buys more products, apart from lasting differences and the season?"""
+    return assortment_effect_from(sales.case_sales(spark, source_dir), clean_panel_from(Tables(spark, source_dir).outlet_months))
+
+
 # DuckDB statements over the raw tables that state what the queries above return.
 STORE_MONTH_COVERAGE_SQL = "WITH " + sales.CASE_SALES_CTE + ",\n" + cohorts.PANEL_CTE + """,
 sold AS (
