@@ -9,7 +9,8 @@ import tiktoken
 
 from tests.conftest import data_dir
 from vendlens.llm.byte_bpe import (
-    LATIN_PATTERN, PATTERN, SPLIT, Transducer, decode, decode_ids, default_ranks, encode_texts, encoded_documents, parse_ranks, token_table)
+    LATIN_PATTERN, PATTERN, SPLIT, Transducer, decode, decode_ids, default_ranks, encode_texts, encoded_documents, parse_ranks,
+    sections, split_text, token_table)
 from vendlens.llm.token_counts import count_by_section
 
 
@@ -81,3 +82,19 @@ def test_encoded_documents_equal_the_library(spark, library):
         ids = library.encode_ordinary(text or "")
         digests = (hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), text or ""))
         assert got[doc_id] == (len(ids), *digests)
+
+
+def test_sections_of_long_texts_split_like_the_whole():
+    rng = random.Random(1)
+    for _ in range(3000):
+        text = "".join(rng.choice("ab1. \n\t 　'sé漢\x1c\x85") for _ in range(rng.randrange(40)))
+        parts = list(sections(text, rng.randrange(1, 9)))
+        assert "".join(parts) == text
+        assert [piece for part in parts for piece in split_text(part)] == PATTERN.findall(text)
+
+
+def test_released_tables_are_built_again(spark):
+    docs = spark.createDataFrame([(i, f"text {i} of a few words") for i in range(20)], "doc_id long, text string").repartition(4)
+    kept, released = (encode_texts(docs, default_ranks(), release=r).select("doc_id", "ids") for r in (False, True))
+    want = sorted(map(tuple, kept.collect()))
+    assert sorted(map(tuple, released.collect())) == want == sorted(map(tuple, released.collect()))
