@@ -101,6 +101,21 @@ def test_paths_of_single_items_match_brute_force(spark):
     assert spark_patterns(seq.frequent_sequences(spark.createDataFrame(rows, SCHEMA), 0.3, 3, max_items=1)) == singles
 
 
+def test_paths_store_no_row_per_store_and_path(spark, monkeypatch):
+    """Forty stores take six products one after the other, so each holds every path."""
+    stored = []
+
+    def count_rows(df):
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(seq, "cut_lineage", count_rows)
+    rows = [(store, event, 1, [event]) for store in range(40) for event in range(1, 7)]
+    found = seq.frequent_sequences(spark.createDataFrame(rows, SCHEMA), 0.5, 4, max_items=1)
+    assert found.count() == 6 + 15 + 20 + 15 and {r.freq for r in found.select("freq").collect()} == {40}
+    assert max(stored) == len(rows)
+
+
 def test_salted_join_gives_the_plain_join(spark):
     rows = random_baskets(9)
     df = spark.createDataFrame(rows, SCHEMA)

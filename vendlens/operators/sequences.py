@@ -8,19 +8,21 @@ hold a k-set are joined on (sequence_id, event_id) with the frequent items of
 the same basket, so work is per basket and bounded by its size, never a join
 of a store with itself over raw lines.
 
-Sequential patterns <S1, ..., Sk> keep, per sequence, the earliest event at
-which the pattern can be completed.  Greedy earliest matching is exact for
-subsequence containment, so extending a pattern by S only needs the first
-basket holding S after that event, and the last level only needs to know
-whether S occurs after it at all.  Each level is one salted join on
-sequence_id against the (sequence, item set, events) table, one count keyed
-by integer ids, and a checkpoint that keeps the lineage short.
+Sequential patterns <S1, ..., Sk> grow by one item set at a time.  Greedy
+earliest matching is exact for subsequence containment, so a sequence holds
+<P, S> exactly when the earliest event that completes P comes before its last
+basket with S.  Spark deals the sequences to blocks and the patterns to chunks;
+each task counts, for one chunk in one block, how many sequences hold every
+extension, and the counts are added up over the blocks.  No row per sequence
+and pattern is ever stored or moved.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -120,12 +122,80 @@ def itemset_dictionary(occurrences: DataFrame) -> DataFrame:
     )
 
 
+#: Cells of the table of next events that a task holds for a block of sequences.
+BLOCK_CELLS = 16_000_000
+
+#: Comparisons of a pattern's end with a sequence's last event that a task makes at once.
+BATCH_CELLS = 4_000_000
+
+
+def count_extensions(held: pd.DataFrame, patterns: pd.DataFrame, sets: int) -> pd.DataFrame:
+    """How many sequences of a block hold each pattern followed by each item set: pat_id, set_id, freq.
+
+    ``held`` has a row per sequence with its ``set_ids`` and, beside each, the event in ``events``;
+    ``patterns`` has pat_id and the ``ids`` of its item sets, all of the same number.  Set ids are 1 to ``sets``.
+    """
+    found = pd.DataFrame({"pat_id": np.empty(0, np.int64), "set_id": np.empty(0, np.int32), "freq": np.empty(0, np.int64)})
+    if held.empty or patterns.empty:
+        return found
+    # Events count as 1, 2, 3... in each sequence.
+    places = np.concatenate([np.unique(e, return_inverse=True)[1] for e in held.events]) + 1
+    which = np.concatenate(held.set_ids.to_list()) - 1
+    n = len(held)
+    sequence = np.repeat(np.arange(n), held.events.map(len))
+    never = int(places.max()) + 1
+    kind = np.int16 if never < 32_000 else np.int32
+    following = np.full((sets, never + 2, n), never, kind)
+    following[which, places, sequence] = places
+    following = np.ascontiguousarray(np.minimum.accumulate(following[:, ::-1], axis=1)[:, ::-1])
+    last = np.zeros((sets, n), kind)
+    np.maximum.at(last, (which, sequence), places)
+    patterns = patterns.sort_values("pat_id")
+    ids = np.stack(patterns.ids.to_list()) - 1
+    size = max(1, BATCH_CELLS // (sets * n))
+    parts = [found]
+    for start in range(0, len(ids), size):
+        batch = ids[start:start + size]
+        # Neighbours mostly differ in their last item set only, so what stands before it is matched once.
+        parents, parent = np.unique(batch[:, :-1], axis=0, return_inverse=True)
+        ends = np.zeros((len(parents), n), kind)
+        for step in parents.T:
+            ends = following[step[:, None], ends + 1, np.arange(n)]
+        ends = following[batch[:, -1:], ends[parent.reshape(-1)] + 1, np.arange(n)]
+        freq = np.bitwise_count(np.packbits(last > ends[:, None], axis=2)).sum(axis=2, dtype=np.int64)
+        row, column = np.nonzero(freq)
+        parts.append(pd.DataFrame({"pat_id": patterns.pat_id.to_numpy()[start + row], "set_id": (column + 1).astype(np.int32),
+                                   "freq": freq[row, column]}))
+    return pd.concat(parts)
+
+
+def extension_counts(held: DataFrame, patterns: DataFrame, sets: int, target_pairs: int) -> DataFrame:
+    """``count_extensions`` of all sequences: pat_id, set_id, freq.
+
+    Each task gets one block of sequences and one chunk of patterns, with about ``target_pairs`` comparisons.
+    """
+    n, span = held.agg(F.count(F.lit(1)), F.max(F.size(F.array_distinct("events")))).first()
+    n_patterns = patterns.count()
+    blocks = max(1, min(n, math.ceil(n * sets * ((span or 0) + 3) / min(BLOCK_CELLS, target_pairs))))
+    chunks = max(1, min(n_patterns, math.ceil(n_patterns * sets * n / blocks / target_pairs)))
+    # The number of partitions is given, as the little data of a task says nothing about its work.
+    tasks = min(blocks * chunks, 8 * held.sparkSession.sparkContext.defaultParallelism)
+    left = held.select(F.pmod(F.xxhash64("sequence_id"), F.lit(blocks)).cast("int").alias("block"),
+                       F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"), "set_ids", "events")
+    right = patterns.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                            F.expr(f"cast((pat_id - 1) * {chunks} div {max(1, n_patterns)} as int)").alias("chunk"), "pat_id", "ids")
+    counted = left.repartition(tasks, "block", "chunk").groupBy("block", "chunk").cogroup(
+        right.repartition(tasks, "block", "chunk").groupBy("block", "chunk")
+    ).applyInPandas(lambda h, p: count_extensions(h, p, sets), "pat_id bigint, set_id int, freq bigint")
+    return counted.groupBy("pat_id", "set_id").agg(F.sum("freq").alias("freq"))
+
+
 def frequent_sequences(
     baskets: DataFrame,
     min_support: float,
     max_sets: int,
     n_sequences: int | None = None,
-    target_pairs: int = 100_000,
+    target_pairs: int = 500_000_000,
     max_items: int | None = None,
 ) -> DataFrame:
     """Sequential patterns of at most ``max_sets`` item sets with support >= ``min_support``.
@@ -135,13 +205,8 @@ def frequent_sequences(
     Columns: sequence (array of ascending item sets), sets, freq, support.
 
     Item sets get dense integer ids and patterns get integer ids level by
-    level, so the large per-sequence joins and counts only move and hash
-    integers; a frequent pattern's item sets are attached by looking up its
-    parent pattern and its last item set.
-    Per sequence and item set only the first and last event (and, when a
-    pattern may still grow, the sorted event list) are kept: a sequence holds
-    <P, S> exactly when P can be completed before the last basket holding S,
-    so the final level is a plain integer comparison.
+    level, so counts only move and hash integers; a frequent pattern's item sets
+    are attached by looking up its parent pattern and its last item set.
     """
     spark = baskets.sparkSession
     n = n_sequences if n_sequences is not None else sequence_count(baskets)
@@ -151,56 +216,38 @@ def frequent_sequences(
     occ_sets = cut_lineage(frequent_itemset_occurrences(baskets, threshold, max_items))
     ids = cut_lineage(itemset_dictionary(occ_sets))
     lookup = broadcast_if_small(ids)
-    held = [F.min("event_id").alias("first"), F.max("event_id").alias("last")]
-    if max_sets > 2:
-        held.append(F.array_sort(F.collect_list("event_id")).alias("events"))
-    occ = cut_lineage(occ_sets.join(ids, "itemset").groupBy("sequence_id", "set_id").agg(*held))
+    occ = occ_sets.join(lookup, "itemset").select("sequence_id", "event_id", "set_id")
     # Every frequent item set is a frequent one-set pattern; its pattern id is its set id.
     level = cut_lineage(
-        occ.groupBy("set_id").agg(F.count(F.lit(1)).alias("freq")).join(lookup, "set_id").select(
-            F.col("set_id").cast("bigint").alias("pat_id"), F.array("itemset").alias("sequence"), "freq"
+        occ.select("sequence_id", "set_id").distinct().groupBy("set_id").agg(F.count(F.lit(1)).alias("freq")).join(lookup, "set_id").select(
+            F.col("set_id").cast("bigint").alias("pat_id"), F.array("set_id").alias("ids"),
+            F.array("itemset").alias("sequence"), "freq"
         )
     )
     results = [level.select("sequence", "freq")]
-    state = occ.select("sequence_id", F.col("set_id").cast("bigint").alias("pat_id"), F.col("first").alias("end"))
-    right = occ.drop("first")
-    sets = 1
-    while sets < max_sets:
-        pairs = salted_join(state, right, "pat_id", target_pairs)
-        final = sets + 1 == max_sets
-        if final:
-            extended = pairs.where(F.col("last") > F.col("end")).select("sequence_id", "pat_id", "set_id")
-        else:
-            extended = pairs.select(
-                "sequence_id", "pat_id", "set_id",
-                F.array_min(F.filter("events", lambda e: e > F.col("end"))).alias("end"),
-            ).where(F.col("end").isNotNull())
-        # One 64-bit key per (pattern, set) pair hashes faster than two columns; both ids are dense.
-        pair_key = F.shiftleft(F.col("pat_id"), 32) + F.col("set_id").cast("bigint")
-        counts = cut_lineage(
-            extended.groupBy(pair_key.alias("_key")).agg(F.count(F.lit(1)).alias("freq"))
-            .where(F.col("freq") >= threshold)
-            .select(F.shiftright("_key", 32).alias("pat_id"), (F.col("_key").bitwiseAND(0xFFFFFFFF)).cast("int").alias("set_id"), "freq")
-        )
+    held = cut_lineage(
+        occ.where("sequence_id is not null and event_id is not null")
+        .groupBy("sequence_id").agg(F.collect_list(F.struct("set_id", "event_id")).alias("_held"))
+        .select("sequence_id", F.col("_held.set_id").alias("set_ids"), F.col("_held.event_id").alias("events"))
+    )
+    n_sets = ids.count()
+    for sets in range(2, max_sets + 1):
+        counts = cut_lineage(extension_counts(held, level, n_sets, target_pairs).where(F.col("freq") >= threshold))
         if counts.isEmpty():
             break
-        sets += 1
         # The new pattern is its parent followed by the item set: two lookups, no regrouping of the result.
-        parents = broadcast_if_small(level.select("pat_id", F.col("sequence").alias("_parent")), "_parent")
+        parents = broadcast_if_small(
+            level.select("pat_id", F.col("ids").alias("_ids"), F.col("sequence").alias("_parent")), "_parent")
         grown = counts.join(parents, "pat_id").join(lookup, "set_id").select(
-            "pat_id", "set_id", F.concat("_parent", F.array("itemset")).alias("sequence"), "freq"
+            "pat_id", "set_id", F.concat("_ids", F.array("set_id")).alias("ids"),
+            F.concat("_parent", F.array("itemset")).alias("sequence"), "freq"
         )
-        if final:
+        if sets == max_sets:
             results.append(grown.select("sequence", "freq"))
             break
-        grown = number_rows(grown, ["pat_id", "set_id"], "new_id")
-        level = grown.select(F.col("new_id").alias("pat_id"), "sequence", "freq")
+        level = cut_lineage(number_rows(grown, ["pat_id", "set_id"], "new_id").select(
+            F.col("new_id").alias("pat_id"), "ids", "sequence", "freq"))
         results.append(level.select("sequence", "freq"))
-        state = cut_lineage(
-            extended.join(grown.select("pat_id", "set_id", "new_id"), ["pat_id", "set_id"]).select(
-                "sequence_id", F.col("new_id").alias("pat_id"), "end"
-            )
-        )
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
