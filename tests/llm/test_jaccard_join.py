@@ -76,3 +76,12 @@ def test_documents_of_the_tables_match_comparison_of_all_pairs(spark):
     docs = [tuple(r) for r in spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").distinct().collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in document_classes(spark, source).collect()}
     assert got == expected(docs)
+
+
+def test_a_batch_may_be_settled_in_slices(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) for _ in range(10)]
+    docs = list(enumerate([*texts, *(edited(rng, text, edits) for edits in (0, 1, 3) for text in texts), None, "one"]))
+    monkeypatch.setattr(jaccard_join, "SETTLED_BYTES", 2000)
+    df = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df).collect()} == expected(docs)

@@ -36,6 +36,9 @@ PART = 4_000
 #: Bits of a hash that are kept once a text's shingles are counted: enough to compare sets, fewer to move.
 KEPT_BITS = 44
 
+#: Bytes of text whose shared hashes are settled at once.
+SETTLED_BYTES = 64 << 20
+
 #: Words of a text that are hashed at once.
 PART_WORDS = 100_000
 
@@ -118,36 +121,46 @@ def signatures(docs: DataFrame, size: int, percent: int, extra: int = 10) -> Dat
     names = ["doc", "digest", "n_shingles", "known", "open", "shared"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, digests, heads = [], [], []
-            for part in small_batches(batch, "text"):
-                for text in part.column("text").to_pylist():
-                    s = shingle_hashes(text, size)
-                    sizes.append(len(s))
-                    digests.append(_digest(s))
-                    heads.append(_narrow(s)[:len(s) - _at_least(len(s), percent) + max(1, len(s) * extra // 100)].copy())
-            first = np.zeros(len(heads), bool)
-            first[np.unique(digests, return_index=True)[1]] = True
-            owners = np.repeat(np.arange(len(heads)), [len(h) if f else 0 for h, f in zip(heads, first)])
-            merged = np.concatenate([np.empty(0, np.int64), *(h for h, f in zip(heads, first) if f)])
-            values, where, counts = np.unique(merged, return_index=True, return_counts=True)
-            common = values[counts > 1]
-            tellers = owners[where[counts > 1]]
-            told: dict[int, list[int]] = {}
-            for teller, value in zip(tellers.tolist(), common.tolist()):
-                told.setdefault(teller, []).append(value)
-            is_common = [np.isin(h, common, assume_unique=True) for h in heads]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc"), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()),
-                pa.array([int(c.sum()) for c in is_common], pa.int64()),
-                pa.array([h[~c] for h, c in zip(heads, is_common)], pa.list_(pa.int64())),
-                pa.array([told.get(i, []) for i in range(len(heads))], pa.list_(pa.int64()))], names)
+        for whole in batches:
+            for batch in small_batches(whole, "text", SETTLED_BYTES):
+                sizes, digests, lengths, heads = [], [], [], [np.empty(0, np.int64)]
+                for part in small_batches(batch, "text", 1 << 20):
+                    own = []
+                    for text in part.column("text").to_pylist():
+                        s = shingle_hashes(text, size)
+                        sizes.append(len(s))
+                        digests.append(_digest(s))
+                        own.append(_narrow(s)[:len(s) - _at_least(len(s), percent) + max(1, len(s) * extra // 100)])
+                    lengths += map(len, own)
+                    heads.append(np.concatenate(own))
+                settled = _settled(np.array(digests), np.array(lengths), np.concatenate(heads))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc"), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()), *settled], names)
 
     longs = "cast(array() as array<bigint>)"
     schema = docs.selectExpr("doc", "0L digest", "0L n_shingles", "0L known", f"{longs} open", f"{longs} shared").schema
     return docs.select("doc", "text").mapInArrow(run, schema)
 
 
+def _settled(digests: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """``known``, ``open`` and ``shared`` of texts whose looked-up hashes stand one after another in ``hashes``."""
+    texts = np.repeat(np.arange(len(digests), dtype=np.int32), lengths)
+    is_first = np.zeros(len(digests), bool)
+    is_first[np.unique(digests, return_index=True)[1]] = True
+    counts = is_first[texts]
+    ordered = np.sort(hashes[counts])
+    common = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    is_common = np.isin(hashes, common)
+    tellers = np.flatnonzero(is_common & counts)
+    tellers = np.sort(tellers[np.unique(hashes[tellers], return_index=True)[1]])
+
+    def lists(chosen: np.ndarray) -> pa.Array:
+        ends = np.cumsum(np.bincount(texts[chosen], minlength=len(digests)))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(hashes[chosen]))
+
+    return pa.array(np.bincount(texts[is_common], minlength=len(digests))), lists(~is_common), lists(tellers)
+
+
 def _narrow(hashes: np.ndarray) -> np.ndarray:
     return np.unique(hashes & ((1 << KEPT_BITS) - 1))
 
