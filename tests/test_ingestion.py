@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vendlens.plans import next_purchase
+from vendlens.runtime import workspace
 from vendlens.sources import baskets, sale_lines, store_months
 from vendlens.sources.tables import SchemaMismatch, check_schema, read_table
 from vendlens.streaming import sale_lines as streaming
@@ -117,6 +118,29 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
         assert totals[k][1] == n and totals[k][0] == pytest.approx(cases)
 
 
+def _batches(spark, source_dir, job):
+    """Number of micro-batches that the stream of ``job`` has committed."""
+    commits = os.path.join(workspace(spark, source_dir, job).removeprefix("file:"), "_checkpoint", "commits")
+    return len([name for name in os.listdir(commits) if name.isdigit()])
+
+
+def _write_lines(spark, rows, source_dir):
+    _lines(spark, rows).coalesce(1).write.mode("append").parquet(os.path.join(source_dir, "flavor_lines.parquet"))
+
+
+def test_monthly_cases_merge_a_backlog_of_files_in_one_batch(spark, scratch_dir):
+    for i in range(3):
+        _write_lines(spark, [_line(i, dt.date(2020, 2, 3), dt.datetime(2020, 3, 1))], scratch_dir)
+    found = streaming.stream_monthly_product_cases(spark, scratch_dir)
+    assert _sorted(found) == [(7, dt.date(2020, 2, 1), 6.0, 3)]
+    assert _batches(spark, scratch_dir, "stream_monthly_product_cases") == 1
+    # A correction moves line 0 to another month; the rest stays.
+    _write_lines(spark, [_line(0, dt.date(2020, 1, 3), dt.datetime(2020, 4, 1))], scratch_dir)
+    found = streaming.stream_monthly_product_cases(spark, scratch_dir)
+    assert _sorted(found) == [(7, dt.date(2020, 1, 1), 2.0, 1), (7, dt.date(2020, 2, 1), 4.0, 2)]
+    assert _batches(spark, scratch_dir, "stream_monthly_product_cases") == 2
+
+
 def test_panel_rerun_rewrites_changed_months_only(spark, scratch_dir):
     om = read_table(spark, data_dir("odd"), "outlet_months")
     path = os.path.join(scratch_dir, "panel")

@@ -30,9 +30,14 @@ def _sentinel() -> F.Column:
     return F.lit(None).cast("bigint")
 
 
-def line_stream(spark: SparkSession, path: str, base_path: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of raw sale line rows from Parquet files under ``path`` (a folder or a glob)."""
-    reader = spark.readStream.schema(schema_of("flavor_lines")).option("maxFilesPerTrigger", files_per_trigger)
+def line_stream(spark: SparkSession, path: str, base_path: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream of raw sale line rows from Parquet files under ``path`` (a folder or a glob).
+
+    A micro-batch takes ``files_per_trigger`` new files, or all there are if that is None.
+    """
+    reader = spark.readStream.schema(schema_of("flavor_lines"))
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(path)
@@ -102,7 +107,8 @@ def run_until_caught_up(stream: DataFrame, sink: LineSink, checkpoint: str) -> N
 def _run(spark: SparkSession, source_dir: str, job: str) -> LineSink:
     root = workspace(spark, source_dir, job)
     sink = LineSink(root)
-    stream = line_stream(spark, f"{source_dir.rstrip('/')}/flavor_lines*.parquet", base_path=source_dir)
+    # Lines of one file fall into all buckets, so each batch rewrites the whole state: merge a backlog of files at once.
+    stream = line_stream(spark, f"{source_dir.rstrip('/')}/flavor_lines*.parquet", base_path=source_dir, files_per_trigger=None)
     run_until_caught_up(stream, sink, f"{root}/_checkpoint")
     return sink
 
