@@ -141,6 +141,19 @@ def test_monthly_cases_merge_a_backlog_of_files_in_one_batch(spark, scratch_dir)
     assert _batches(spark, scratch_dir, "stream_monthly_product_cases") == 2
 
 
+def test_streamed_lines_merge_a_backlog_of_files_in_one_batch(spark, scratch_dir):
+    for i in range(3):
+        _write_lines(spark, [_line(i, dt.date(2020, 2, 3), dt.datetime(2020, 3, 1))], scratch_dir)
+    found = streaming.stream_sale_lines(spark, scratch_dir)
+    assert sorted(r.line_id for r in found.collect()) == [0, 1, 2]
+    assert _batches(spark, scratch_dir, "stream_sale_lines") == 1
+    # A correction without a store takes line 0 out of the clean table.
+    _write_lines(spark, [_line(0, dt.date(2020, 2, 3), dt.datetime(2020, 4, 1), store_id=None)], scratch_dir)
+    found = streaming.stream_sale_lines(spark, scratch_dir)
+    assert sorted(r.line_id for r in found.collect()) == [1, 2]
+    assert _batches(spark, scratch_dir, "stream_sale_lines") == 2
+
+
 def test_panel_rerun_rewrites_changed_months_only(spark, scratch_dir):
     om = read_table(spark, data_dir("odd"), "outlet_months")
     path = os.path.join(scratch_dir, "panel")

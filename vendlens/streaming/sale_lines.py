@@ -71,9 +71,9 @@ class LineSink:
         touched = merged.select("bucket").distinct()
         # One marker row per touched bucket, so a bucket left without rows is still replaced.
         marker = touched.select(_sentinel().alias("line_id"), "bucket")
-        clean = sl.clean_rows(merged).join(merged.select("line_id", "bucket"), "line_id")
+        clean = sl.with_bucket(sl.clean_rows(merged), self.buckets)
         self._replace(clean.unionByName(marker, allowMissingColumns=True), self.clean)
-        quarantine = sl.quarantine_rows(merged).join(merged.select("line_id", "bucket"), "line_id")
+        quarantine = sl.with_bucket(sl.quarantine_rows(merged), self.buckets)
         self._replace(quarantine.unionByName(marker, allowMissingColumns=True), self.quarantine)
         totals = monthly_totals_rows(merged)
         self._replace(totals.unionByName(touched.select("bucket", _sentinel().alias("product_id")),
